@@ -71,8 +71,8 @@ FROM pruned p LEFT JOIN refs r ON r.worker_id = p.worker_id
 """
 
 # Quarantine load, table by table; ids are unique in every input table.
-LOAD_VALIDATED_SQL = f"""
-WITH w_rules AS (
+_LOAD_VALIDATED_CTES = f"""
+w_rules AS (
   SELECT id, 'not_null' AS rule, 'name' AS col FROM worker WHERE name IS NULL
   UNION ALL SELECT id, 'not_null', 'tax_id' FROM worker WHERE tax_id IS NULL
   UNION ALL SELECT id, 'too_long', 'name' FROM worker WHERE length(rtrim(name, ' ')) > 100
@@ -124,6 +124,9 @@ c_rules AS (
   UNION ALL SELECT id, 'foreign_key', 'residence_id' FROM c
     WHERE residence_id IS NOT NULL AND residence_id NOT IN (SELECT id FROM r_ok)
 )
+"""
+
+LOAD_VALIDATED_SQL = "WITH " + _LOAD_VALIDATED_CTES + """
 SELECT 'worker' AS table_name, CAST(id AS VARCHAR) AS row_key, rule, col AS column_name FROM w_rules
 UNION ALL SELECT 'worker', CAST(id AS VARCHAR), rule, col FROM w_dup
 UNION ALL SELECT 'homeowner', CAST(id AS VARCHAR), rule, col FROM h_rules
@@ -132,6 +135,32 @@ UNION ALL SELECT 'residence', CAST(id AS VARCHAR), rule, col FROM r_rules
 UNION ALL SELECT 'cleaning', CAST(id AS VARCHAR), rule, col FROM c_rules
 """
 
+# The trigger replayed literally: one job at a time per worker, carrying the
+# kept total and done counts of 2024.
+CLEANING_LOAD_RUN_SQL = "WITH RECURSIVE " + _LOAD_VALIDATED_CTES + """,
+jobs AS (
+  SELECT id, worker_id, done, job_date >= DATE '2024-01-01' AND job_date < DATE '2025-01-01' AS in_y,
+         row_number() OVER (PARTITION BY worker_id ORDER BY written_at, id) AS k
+  FROM c WHERE id NOT IN (SELECT id FROM c_rules)
+), step(worker_id, k, id, t, d, kept) AS (
+  SELECT worker_id, k, id,
+         CASE WHEN in_y AND done THEN 1 ELSE 0 END,
+         CASE WHEN in_y AND done THEN 1 ELSE 0 END,
+         in_y AND done
+  FROM jobs WHERE k = 1
+  UNION ALL
+  SELECT j.worker_id, j.k, j.id,
+         CASE WHEN j.in_y AND 100 * (s.d + CAST(j.done AS INT)) >= 75 * (s.t + 1) THEN s.t + 1 ELSE s.t END,
+         CASE WHEN j.in_y AND 100 * (s.d + CAST(j.done AS INT)) >= 75 * (s.t + 1)
+              THEN s.d + CAST(j.done AS INT) ELSE s.d END,
+         CASE WHEN j.in_y THEN 100 * (s.d + CAST(j.done AS INT)) >= 75 * (s.t + 1)
+              ELSE s.t > 0 AND 100 * s.d >= 75 * s.t END
+  FROM step s JOIN jobs j ON j.worker_id = s.worker_id AND j.k = s.k + 1
+)
+SELECT id, worker_id, kept FROM step
+"""
+
+
 
 def cleaning_current_report(spark: SparkSession, root: str) -> DataFrame:
     """The latest image of every cleaning job."""

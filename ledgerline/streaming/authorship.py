@@ -34,6 +34,34 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 PAIR_KEY = "person_id,post_id"
 
+# Reference SQL (DuckDB) for the final quarantine.
+AUTHORSHIP_STREAM_QUARANTINE_SQL = """
+WITH t AS (
+  SELECT a.person_id, a.post_id, pe.id IS NOT NULL AS pe_ok,
+         coalesce(rtrim(pe.kind, ' ') = 'L', false) AS reader,
+         po.id IS NOT NULL AS po_ok, coalesce(po.shared, false) AS shared
+  FROM authorship a LEFT JOIN person pe ON pe.id = a.person_id
+  LEFT JOIN post po ON po.id = a.post_id
+), r AS (
+  SELECT person_id, post_id, 'not_null' AS rule, 'person_id' AS col FROM t WHERE person_id IS NULL
+  UNION ALL SELECT person_id, post_id, 'not_null', 'post_id' FROM t WHERE post_id IS NULL
+  UNION ALL SELECT person_id, post_id, 'foreign_key', 'person_id' FROM t
+    WHERE person_id IS NOT NULL AND NOT pe_ok
+  UNION ALL SELECT person_id, post_id, 'foreign_key', 'post_id' FROM t
+    WHERE post_id IS NOT NULL AND NOT po_ok
+  UNION ALL SELECT person_id, post_id, 'author_not_reader', 'person_id' FROM t WHERE reader
+  UNION ALL SELECT person_id, post_id, 'post_shared', 'post_id' FROM t WHERE NOT shared
+), valid AS (
+  SELECT person_id, post_id FROM t
+  WHERE person_id IS NOT NULL AND post_id IS NOT NULL AND pe_ok AND po_ok AND NOT reader AND shared
+), repeats AS (
+  SELECT person_id, post_id, unnest(range(count(*) - 1)) AS copy FROM valid GROUP BY person_id, post_id
+)
+SELECT person_id, post_id, rule, col AS column_name FROM r
+UNION ALL
+SELECT person_id, post_id, 'primary_key', 'person_id,post_id' FROM repeats
+"""
+
 _OUTCOME_SCHEMA = "person_id long, post_id long, rule string, column_name string, accepted long, copies long"
 
 

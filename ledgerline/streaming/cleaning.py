@@ -23,6 +23,22 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+# Reference SQL (DuckDB) for the final quarantine.
+CLEANING_STREAM_QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM cleaning)
+SELECT id, written_at, 'not_null' AS rule, 'worker_id' AS column_name FROM d WHERE worker_id IS NULL
+UNION ALL SELECT id, written_at, 'not_null', 'residence_id' FROM d WHERE residence_id IS NULL
+UNION ALL SELECT id, written_at, 'not_null', 'job_date' FROM d WHERE job_date IS NULL
+UNION ALL SELECT id, written_at, 'not_null', 'done' FROM d WHERE done IS NULL
+UNION ALL SELECT id, written_at, 'not_null', 'paid' FROM d WHERE paid IS NULL
+UNION ALL SELECT id, written_at, 'paid_not_negative', 'paid' FROM d WHERE NOT coalesce(paid >= 0, true)
+UNION ALL SELECT id, written_at, 'foreign_key', 'worker_id' FROM d
+  WHERE worker_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM worker w WHERE w.id = d.worker_id)
+UNION ALL SELECT id, written_at, 'foreign_key', 'residence_id' FROM d
+  WHERE residence_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM residence r WHERE r.id = d.residence_id)
+"""
+
+
 def start_merge(
     images: DataFrame, sink: BatchSink, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
