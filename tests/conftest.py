@@ -67,7 +67,10 @@ def duck_rows(folder: str, sql: str, columns: list[str]) -> Counter:
     con.execute("SET TimeZone = 'UTC'")
     for f in os.listdir(folder):
         if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+            path = f"{folder}/{f}"
+            if os.path.isdir(path):
+                path = f"{path}/*.parquet"
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{path}')")
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     idx = [names.index(c) for c in columns]
