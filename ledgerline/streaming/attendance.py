@@ -44,38 +44,30 @@ def job_deltas(
     The state is the job's current image.  An image newer than it replaces
     it: the old image's counts are retracted from its worker and the new
     image's added to its own, which may be another worker.  Older and
-    redelivered images change nothing, but their workers still get a zero
-    change so that every worker seen has a verdict.
+    redelivered images change nothing.
     """
-    images = pd.concat(list(batches), ignore_index=True)
-    newest = images.loc[images["written_us"].idxmax()]
-    out = [pd.DataFrame({"worker_id": images["worker_id"].unique(), "d_total": 0, "d_done": 0})]
-    current = state.get if state.exists else None
-    if current is None or int(newest["written_us"]) > int(current[0]):
-        if current is not None:
-            out.append(
-                pd.DataFrame(
-                    {"worker_id": [current[1]], "d_total": [-current[2]], "d_done": [-current[3]]}
-                )
-            )
-        out.append(
-            pd.DataFrame(
-                {
-                    "worker_id": [int(newest["worker_id"])],
-                    "d_total": [int(newest["counted"])],
-                    "d_done": [int(newest["counted_done"])],
-                }
-            )
-        )
-        state.update(
-            (
-                int(newest["written_us"]),
-                int(newest["worker_id"]),
-                int(newest["counted"]),
-                int(newest["counted_done"]),
-            )
+    newest = None
+    for images in batches:
+        written = images["written_us"].to_numpy()
+        i = int(written.argmax())
+        candidate = (
+            int(written[i]),
+            int(images["worker_id"].iat[i]),
+            int(images["counted"].iat[i]),
+            int(images["counted_done"].iat[i]),
         )
-    yield pd.concat(out, ignore_index=True).astype("int64")
+        if newest is None or candidate[0] > newest[0]:
+            newest = candidate
+    current = state.get if state.exists else None
+    if newest is None or (current is not None and newest[0] <= current[0]):
+        return
+    workers, totals, dones = [newest[1]], [newest[2]], [newest[3]]
+    if current is not None:
+        workers.append(current[1])
+        totals.append(-current[2])
+        dones.append(-current[3])
+    state.update(newest)
+    yield pd.DataFrame({"worker_id": workers, "d_total": totals, "d_done": dones}, dtype="int64")
 
 
 def start_attendance(
@@ -105,7 +97,11 @@ def start_attendance(
     deltas = keyed.groupBy("id").applyInPandasWithState(
         job_deltas, _DELTA_SCHEMA, _JOB_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    totals = deltas.groupBy("worker_id").agg(
+    # every worker seen in an image gets a verdict, even when no count moves
+    seen = images.select(
+        "worker_id", F.lit(0).cast("long").alias("d_total"), F.lit(0).cast("long").alias("d_done")
+    )
+    totals = deltas.unionByName(seen).groupBy("worker_id").agg(
         F.sum("d_total").cast("long").alias("total"), F.sum("d_done").cast("long").alias("done")
     )
     verdicts = totals.select(
