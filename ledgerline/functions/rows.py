@@ -113,17 +113,18 @@ def running_scan(
     inclusive: bool = True,
     prefix: str = "run_",
 ) -> DataFrame:
-    """Running sum or minimum of ``cols`` per ``by`` group in ``order``.
+    """Running sum, minimum or maximum of ``cols`` per ``by`` group in ``order``.
 
     ``bucket`` is a column that never decreases along ``order`` inside a
     group (an hour of the order timestamp, say).  Each (group, bucket) slice
     is scanned on its own and the totals of earlier slices are added, so a
     group is spread over as many tasks as it has buckets.  With
-    ``inclusive=False`` a row sees only the rows before it (NULL for a min,
-    0 for a sum, when there are none).  ``by`` values must not be NULL.
+    ``inclusive=False`` a row sees only the rows before it (NULL for a min or
+    max, 0 for a sum, when there are none).  Minimum and maximum also work on
+    struct columns, which compare field by field.  ``by`` values must not be NULL.
     Adds ``prefix + col`` for every column.
     """
-    agg = {"sum": F.sum, "min": F.min}[how]
+    agg = {"sum": F.sum, "min": F.min, "max": F.max}[how]
     keys = [*by, bucket]
     per_bucket = df.groupBy(*keys).agg(*[agg(c).alias(c) for c in cols])
     earlier = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
@@ -138,7 +139,9 @@ def running_scan(
         inner, carry = F.col(f"_in_{c}"), F.col(f"_carry_{c}")
         if how == "sum":
             value = F.coalesce(inner, F.lit(0)) + F.coalesce(carry, F.lit(0))
-        else:
+        elif how == "min":
             value = F.least(inner, carry)
+        else:
+            value = F.greatest(inner, carry)
         joined = joined.withColumn(prefix + c, value).drop(f"_in_{c}", f"_carry_{c}")
     return joined

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import assign_ids, micros_between, ts_literal
+from ledgerline.functions import assign_ids, micros_between, running_scan, ts_literal
 
 # Reference SQL (DuckDB) for the reports below, over tables named as the inputs.
 SHIFT_MISSING_SQL = """
@@ -40,6 +40,24 @@ WHERE s.clock_out IS NULL
 ORDER BY s.clock_in ASC NULLS LAST, shift_id
 """
 
+# Each valid closed shift against the latest-ending earlier shift of the same
+# employee, in one plain window per employee.
+SHIFT_OVERLAP_SQL = """
+WITH s AS (
+  SELECT DISTINCT id, clock_in, clock_out, employee_id FROM shift
+  WHERE clock_in IS NOT NULL AND clock_out IS NOT NULL AND clock_out >= clock_in
+    AND employee_id IN (SELECT id FROM employee)
+), w AS (
+  SELECT *, max({'clock_out': clock_out, 'clock_in': clock_in, 'id': id}) OVER (
+           PARTITION BY employee_id ORDER BY clock_in, id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM s
+)
+SELECT employee_id, id AS shift_id, clock_in, clock_out, prior.id AS overlapped_shift_id,
+       date_diff('microsecond', clock_in, least(clock_out, prior.clock_out)) AS overlap_us
+FROM w WHERE prior.clock_out > clock_in
+"""
+
 
 def distinct_shifts(shift: DataFrame) -> DataFrame:
     """Each shift once: copies of a shift share its id."""
@@ -165,3 +183,44 @@ def shift_open(employee: DataFrame, shift: DataFrame) -> DataFrame:
         .select("shift_id", "employee_id", "name", "clock_in")
         .orderBy(F.col("clock_in").asc_nulls_last(), F.col("shift_id").asc())
     )
+
+
+def shift_overlaps(employee: DataFrame, shift: DataFrame, bucket: str = "day") -> DataFrame:
+    """Closed shifts that start before an earlier shift of the same employee ends.
+
+    Shifts of known employees with both clocks set and clock-out not before
+    clock-in are taken in (clock_in, id) order.  A shift overlaps when its
+    clock-in falls before the latest clock-out among the employee's earlier
+    shifts; it is reported with that earlier shift and the overlap length in
+    microseconds.  The hours ranking sums such time twice; this report finds
+    it.  The running maximum is cut by ``bucket`` of clock-in, so one
+    employee with a large share of the shifts is spread over many tasks, and
+    no pairs of shifts are formed.
+    """
+    valid = (
+        shift.filter(
+            F.col("clock_in").isNotNull()
+            & F.col("clock_out").isNotNull()
+            & (F.col("clock_out") >= F.col("clock_in"))
+            & F.col("employee_id").isNotNull()
+        )
+        .select("id", "clock_in", "clock_out", "employee_id")
+        .dropDuplicates(["id"])
+        .join(_employees(employee), "employee_id", "left_semi")
+        .withColumn("_reach", F.struct("clock_out", "clock_in", "id"))
+        .withColumn("_bucket", F.date_trunc(bucket, "clock_in"))
+    )
+    scanned = running_scan(
+        valid, ["employee_id"], ["clock_in", "id"], "_bucket", ["_reach"], "max", inclusive=False
+    )
+    prior = F.col("run__reach")
+    return scanned.filter(prior["clock_out"] > F.col("clock_in")).select(
+        "employee_id",
+        F.col("id").alias("shift_id"),
+        "clock_in",
+        "clock_out",
+        prior["id"].alias("overlapped_shift_id"),
+        micros_between(F.col("clock_in"), F.least(F.col("clock_out"), prior["clock_out"])).alias(
+            "overlap_us"
+        ),
+    )

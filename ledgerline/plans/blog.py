@@ -114,6 +114,17 @@ def credential_match_report(spark: SparkSession, root: str) -> DataFrame:
     return credentials.credential_match(attempts, person)
 
 
+def login_lockout_report(
+    spark: SparkSession,
+    root: str,
+    minutes: int = credentials.LOCKOUT_MINUTES,
+    threshold: int = credentials.LOCKOUT_THRESHOLD,
+) -> DataFrame:
+    """Accounts with bursts of failed sign-ins, per time window."""
+    attempts, person = read(spark, root, "login_attempt", "person")
+    return credentials.lockout_windows(attempts, person, minutes, threshold)
+
+
 def login_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Decide every logged attempt against stored digests and record the decisions.
 

@@ -79,6 +79,12 @@ def shift_open_report(spark: SparkSession, root: str) -> DataFrame:
     return timeclock.shift_open(employee, shift)
 
 
+def shift_overlap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Closed shifts overlapping an earlier shift of the same employee."""
+    employee, shift = read(spark, root, "employee", "shift")
+    return timeclock.shift_overlaps(employee, shift)
+
+
 def shift_backfill_run(
     spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, hours: int = 8,
     out_dir: str | None = None,

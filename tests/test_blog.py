@@ -206,3 +206,19 @@ def test_report_orders(spark, sf_small):
     listed = jobs.post_author_list_report(spark, sf_small).collect()
     titles = [(r.title.encode("utf-8"), r.post_id) for r in listed]
     assert titles == sorted(titles)
+
+
+def test_lockout_windows(spark):
+    person = frame(spark, "person", [(1, "One", "right", "L", "one@example.test")])
+    day = dt.datetime(2024, 3, 1)
+    # made-up sign-in attempts for the test: six failures on one day, one success
+    rows = [(i, "one@example.test", "guess", day + dt.timedelta(hours=i)) for i in range(1, 7)]
+    rows += [(7, "one@example.test", "right", day), (1, "one@example.test", "guess", day + dt.timedelta(hours=1))]
+    rows += [(8, "one@example.test", None, day + dt.timedelta(days=1)), (9, "nobody@example.test", "x", day)]
+    got = credentials.lockout_windows(frame(spark, "login_attempt", rows), person).collect()
+    assert [(r.email, r.window_start, r.failed_attempts) for r in got] == [("one@example.test", day, 6)]
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_lockout_matches_sql(spark, folder):
+    assert_matches_sql(jobs.login_lockout_report(spark, folder), folder, credentials.LOGIN_LOCKOUT_SQL)
