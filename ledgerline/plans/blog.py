@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import blog, credentials, quality
-from ledgerline.operators.loading import batch_outcome, parent_violations
+from ledgerline.operators.loading import load_order_outcomes, reference_counts
 from ledgerline.plans.common import Run, read
 from ledgerline.plans.quality import (
     _LOOKUP_SQL,
@@ -186,19 +186,26 @@ def blog_load_run(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """
     person, post, address, authorship = read(spark, root, "person", "post", "address", "authorship")
     own = _blog_violations(person, post, address, authorship)
-    counts: dict[str, int] = {}
-    counts["person"] = own["person"].count()
-    counts["post"] = own["post"].count()
-    loaded_person = person if counts["person"] == 0 else None
-    loaded_post = post if counts["post"] == 0 else None
-    counts["address"] = own["address"].unionByName(
-        parent_violations(address, ADDRESS, "person_id", loaded_person)
-    ).count()
-    counts["authorship"] = (
-        own["authorship"]
-        .unionByName(parent_violations(authorship, AUTHORSHIP, "person_id", loaded_person))
-        .unionByName(parent_violations(authorship, AUTHORSHIP, "post_id", loaded_post))
-        .count()
+    measures = quality.union_all(
+        [v.select("table_name", F.lit("own").alias("measure")) for v in own.values()]
+        + [
+            reference_counts(address, ADDRESS, "person_id", person),
+            reference_counts(authorship, AUTHORSHIP, "person_id", person),
+            reference_counts(authorship, AUTHORSHIP, "post_id", post),
+        ]
+    )
+    # every table is validated in one pass before anything is written
+    counts = {
+        (r.table_name, r.measure): r.n
+        for r in measures.groupBy("table_name", "measure").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    report = load_order_outcomes(
+        counts,
+        ["person", "post", "address", "authorship"],
+        {
+            "address": [("person_id", "person")],
+            "authorship": [("person_id", "person"), ("post_id", "post")],
+        },
     )
     run = Run(spark, "blog_load", out_dir)
     stored = {
@@ -207,9 +214,7 @@ def blog_load_run(spark: SparkSession, root: str, out_dir: str | None = None) ->
         "address": address,
         "authorship": authorship,
     }
-    report = []
-    for name in ("person", "post", "address", "authorship"):
-        report.append(batch_outcome(name, counts[name]))
-        if counts[name] == 0:
-            run.write(stored[name], name)
+    for outcome in report:
+        if outcome["loaded"]:
+            run.write(stored[outcome["table_name"]], outcome["table_name"])
     return spark.createDataFrame(report, "table_name string, violations long, loaded boolean")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import ts_literal
 from ledgerline.operators import quality, timeclock
-from ledgerline.operators.loading import batch_outcome, parent_violations
+from ledgerline.operators.loading import load_order_outcomes, reference_counts
 from ledgerline.operators.tables import update_where
 from ledgerline.plans.common import Run, read
 from ledgerline.sources.schemas import EMPLOYEE, SHIFT
@@ -138,21 +138,24 @@ def timeclock_load_run(spark: SparkSession, root: str, out_dir: str | None = Non
     Returns (table_name, violations, loaded) per table.
     """
     employee, shift = read(spark, root, "employee", "shift")
-    employee_bad = quality.union_all(
+    own = quality.union_all(
         [
             quality.check_not_null(employee, EMPLOYEE),
             quality.check_type_bounds(employee, EMPLOYEE),
             quality.check_primary_key(employee, EMPLOYEE),
         ]
-    ).count()
-    employee_loaded = employee_bad == 0
-    shift_bad = parent_violations(
-        shift, SHIFT, "employee_id", employee if employee_loaded else None
-    ).count()
-    report = [batch_outcome("employee", employee_bad), batch_outcome("shift", shift_bad)]
+    ).select("table_name", F.lit("own").alias("measure"))
+    measures = own.unionByName(reference_counts(shift, SHIFT, "employee_id", employee))
+    # one pass over both tables; the result is a handful of counts
+    counts = {
+        (r.table_name, r.measure): r.n
+        for r in measures.groupBy("table_name", "measure").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    report = load_order_outcomes(
+        counts, ["employee", "shift"], {"shift": [("employee_id", "employee")]}
+    )
     run = Run(spark, "timeclock_load", out_dir)
-    if employee_loaded:
-        run.write(employee, "employee")
-    if shift_bad == 0:
-        run.write(shift, "shift")
+    for outcome, df in zip(report, (employee, shift)):
+        if outcome["loaded"]:
+            run.write(df, outcome["table_name"])
     return spark.createDataFrame(report, "table_name string, violations long, loaded boolean")

@@ -135,3 +135,34 @@ def test_load_splits_every_row(spark, sf_small, tmp_path):
         total = spark.read.parquet(f"{sf_small}/{name}.parquet").count()
         rejected = spark.read.parquet(run.path(f"{name}_rejected")).count()
         assert loaded[name].count() + rejected == total
+
+
+def test_parents_first_decisions():
+    from ledgerline.operators.loading import load_order_outcomes
+
+    parents = {"address": [("person_id", "person")], "authorship": [("person_id", "person"), ("post_id", "post")]}
+    order = ["person", "post", "address", "authorship"]
+    counts = {("address", "refs:person_id"): 3, ("address", "orphans:person_id"): 1,
+              ("authorship", "refs:person_id"): 2, ("authorship", "refs:post_id"): 2}
+    ok = {o["table_name"]: (o["violations"], o["loaded"]) for o in load_order_outcomes(counts, order, parents)}
+    assert ok == {"person": (0, True), "post": (0, True), "address": (1, False), "authorship": (0, True)}
+    counts[("person", "own")] = 1
+    bad = {o["table_name"]: o["violations"] for o in load_order_outcomes(counts, order, parents)}
+    assert bad == {"person": 1, "post": 0, "address": 3, "authorship": 2}
+
+
+def test_clean_time_clock_loads_and_writes(spark, tmp_path):
+    from ledgerline.plans import timeclock as clock_jobs
+
+    src = tmp_path / "src"
+    frame(spark, "employee", [(1, "a", "p"), (2, "b", "p")]).write.parquet(str(src / "employee.parquet"))
+    frame(spark, "shift", [(1, None, None, 1), (1, None, None, 1), (2, None, None, None)]).write.parquet(
+        str(src / "shift.parquet")
+    )
+    report = {r.table_name: (r.violations, r.loaded) for r in clock_jobs.timeclock_load_run(spark, str(src), str(tmp_path / "out")).collect()}
+    assert report == {"employee": (0, True), "shift": (0, True)}
+    (run,) = list((tmp_path / "out" / "timeclock_load").iterdir())
+    assert spark.read.parquet(str(run / "shift")).count() == 3
+    frame(spark, "employee", [(1, None, "p")]).write.mode("overwrite").parquet(str(src / "employee.parquet"))
+    report = {r.table_name: (r.violations, r.loaded) for r in clock_jobs.timeclock_load_run(spark, str(src), str(tmp_path / "out2")).collect()}
+    assert report == {"employee": (1, False), "shift": (2, False)}
