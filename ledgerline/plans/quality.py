@@ -165,40 +165,74 @@ WHERE NOT coalesce(p.shared, false)
 """
 
 
-def not_null_report(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root, *NOT_NULL_TABLES)
+ALL_TABLES = ("employee", "shift", "person", "post", "address", "authorship", "worker",
+              "homeowner", "residence", "cleaning")
+
+
+def not_null_violations(t: dict[str, DataFrame]) -> DataFrame:
     return quality.union_all(quality.check_not_null(t[n], TABLES[n]) for n in NOT_NULL_TABLES)
 
 
-def type_bounds_report(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root, *LENGTH_TABLES)
+def type_bounds_violations(t: dict[str, DataFrame]) -> DataFrame:
     return quality.union_all(quality.check_type_bounds(t[n], TABLES[n]) for n in LENGTH_TABLES)
 
 
-def primary_key_report(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root, *KEY_TABLES)
+def primary_key_violations(t: dict[str, DataFrame]) -> DataFrame:
     return quality.union_all(quality.check_primary_key(t[n], TABLES[n]) for n in KEY_TABLES)
 
 
-def unique_report(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root, *UNIQUE_TABLES)
+def unique_violations(t: dict[str, DataFrame]) -> DataFrame:
     return quality.union_all(quality.check_unique(t[n], TABLES[n]) for n in UNIQUE_TABLES)
 
 
-def foreign_key_report(spark: SparkSession, root: str) -> DataFrame:
-    names = sorted({n for ref in REFERENCES for n in (ref[0], ref[2])})
-    t = _tables(spark, root, *names)
+def foreign_key_violations(t: dict[str, DataFrame]) -> DataFrame:
     return quality.union_all(
         quality.check_foreign_key(t[child], TABLES[child], column, t[parent])
         for child, column, parent in REFERENCES
     )
 
 
-def predicate_report(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root, *PREDICATE_TABLES)
+def predicate_violations(t: dict[str, DataFrame]) -> DataFrame:
     return quality.union_all(quality.check_row_rules(t[n], TABLES[n]) for n in PREDICATE_TABLES)
 
 
+def lookup_violations(t: dict[str, DataFrame]) -> DataFrame:
+    return quality.check_address_reader(t["address"], t["person"], TABLES["address"]).unionByName(
+        quality.check_authorship_roles(t["authorship"], t["person"], t["post"], TABLES["authorship"])
+    )
+
+
+def not_null_report(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs in required columns of every record table."""
+    return not_null_violations(_tables(spark, root, *NOT_NULL_TABLES))
+
+
+def type_bounds_report(spark: SparkSession, root: str) -> DataFrame:
+    """Text longer than its declared length, trailing blanks not counted."""
+    return type_bounds_violations(_tables(spark, root, *LENGTH_TABLES))
+
+
+def primary_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """NULL or repeated keys."""
+    return primary_key_violations(_tables(spark, root, *KEY_TABLES))
+
+
+def unique_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated unique values after the first arrival."""
+    return unique_violations(_tables(spark, root, *UNIQUE_TABLES))
+
+
+def foreign_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """References to no parent row."""
+    names = sorted({n for ref in REFERENCES for n in (ref[0], ref[2])})
+    return foreign_key_violations(_tables(spark, root, *names))
+
+
+def predicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Row rules that evaluate to false."""
+    return predicate_violations(_tables(spark, root, *PREDICATE_TABLES))
+
+
 def predicate_as_written_report(spark: SparkSession, root: str) -> DataFrame:
     """The job rule as declared: done and paid >= 0, over current jobs."""
     t = _tables(spark, root, "cleaning")
@@ -208,23 +242,26 @@ def predicate_as_written_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_report(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root, "address", "authorship", "person", "post")
-    return quality.check_address_reader(t["address"], t["person"], TABLES["address"]).unionByName(
-        quality.check_authorship_roles(t["authorship"], t["person"], t["post"], TABLES["authorship"])
-    )
+    """Rules that look up another table."""
+    return lookup_violations(_tables(spark, root, "address", "authorship", "person", "post"))
 
 
 def all_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Every rule's violations over all record tables (not the as-written job rule)."""
+    """Every rule's violations over all record tables (not the as-written job rule).
+
+    The tables are read once and shared by all rules, so Spark can reuse the
+    scans and the current-job computation across them.
+    """
+    t = _tables(spark, root, *ALL_TABLES)
     return quality.union_all(
         [
-            not_null_report(spark, root),
-            type_bounds_report(spark, root),
-            primary_key_report(spark, root),
-            unique_report(spark, root),
-            foreign_key_report(spark, root),
-            predicate_report(spark, root),
-            lookup_report(spark, root),
+            not_null_violations(t),
+            type_bounds_violations(t),
+            primary_key_violations(t),
+            unique_violations(t),
+            foreign_key_violations(t),
+            predicate_violations(t),
+            lookup_violations(t),
         ]
     )
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,12 +14,14 @@ from ledgerline.sources.tables import table_path
 
 
 def stream_table(
-    spark: SparkSession, root: str, name: str, files_per_batch: int | None = 1
+    spark: SparkSession, root: str, name: str, files_per_batch: int | None = 1000
 ) -> DataFrame:
     """Read table ``name`` of folder ``root`` as a stream with its declared schema.
 
     A table stored as a folder of Parquet files is followed as new files
-    arrive; a single-file table is picked out of ``root`` by name.
+    arrive, at most ``files_per_batch`` files per micro-batch so a backlog is
+    worked off in bounded batches; a single-file table is picked out of
+    ``root`` by name.
     """
     reader = spark.readStream.schema(TABLES[name].schema)
     if files_per_batch:
@@ -67,11 +67,6 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def for_each_batch(handler: Callable[[DataFrame, int], None]):
-    """Adapter so handlers read as (batch, batch_id)."""
-    return lambda df, batch_id: handler(df, batch_id)
-
-
 def epoch_micros(col: str) -> F.Column:
     """A zone-free timestamp as microseconds since 1970-01-01."""
     return F.timestamp_diff(

@@ -42,7 +42,7 @@ def two_rounds(spark, df, name, tmp_path, start, parts=6, seed=5):
     pieces = split(df, parts, seed)
     for half in (pieces[: parts // 2], pieces[parts // 2 :]):
         feed(half, src, name)
-        run_to_end(start(stream_table(spark, src, name)))
+        run_to_end(start(stream_table(spark, src, name, files_per_batch=1)))
     return spark.read.parquet(f"{src}/{name}.parquet")
 
 
@@ -138,3 +138,32 @@ def test_authorship_quarantine(spark, folder, tmp_path):
     assert rows_of(got) == duck_rows(str(src), authorship.AUTHORSHIP_STREAM_QUARANTINE_SQL, got.columns)
     pairs = accepted.read(spark).drop("batch_id")
     assert pairs.count() == pairs.distinct().count()
+
+
+def test_attendance_updates_moves_and_late_images(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from conftest import frame
+
+    def image(jid, worker, done, minute):
+        return (jid, worker, 1, dt.date(2024, 5, 1), done, None, Decimal("0"),
+                dt.datetime(2024, 5, 1, 12, minute))
+
+    batches = [
+        [image(1, 1, False, 0), image(2, 1, True, 0), image(3, 1, True, 0), image(4, 1, True, 0)],
+        [image(1, 1, True, 5)],  # marked done: done rises, total does not
+        [image(2, 2, True, 6), image(1, 1, False, 1)],  # job 2 moves; an older image of job 1 arrives late
+        [image(2, 2, True, 6)],  # redelivered
+    ]
+    sink = BatchSink(str(tmp_path / "verdicts"), attendance.VERDICT_SCHEMA)
+    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+    seen = []
+    for rows in batches:
+        frame(spark, "cleaning", rows).coalesce(1).write.mode("append").parquet(f"{src}/cleaning.parquet")
+        run_to_end(attendance.start_attendance(stream_table(spark, src, "cleaning", 1), 2024, 75, sink, ck))
+        seen.append({r.worker_id: (r.total, r.done, r.breach) for r in attendance.attendance_verdicts(spark, sink).collect()})
+    assert seen[0] == {1: (4, 3, False)}
+    assert seen[1] == {1: (4, 4, False)}
+    assert seen[2] == {1: (3, 3, False), 2: (1, 1, False)}
+    assert seen[3] == seen[2]
