@@ -33,41 +33,57 @@ VERDICT_SCHEMA = T.StructType(
 )
 
 _DELTA_SCHEMA = "worker_id long, d_total long, d_done long"
-_JOB_STATE_SCHEMA = "written_us long, worker_id long, counted long, counted_done long"
+# Job ids per state block: one call of the state function serves a block of
+# consecutive ids, which spreads the fixed cost of a call over many jobs
+# while the state rewritten per touched block stays small.
+JOB_BLOCK = 128
+_BLOCK_STATE_SCHEMA = (
+    "ids array<long>, written array<long>, workers array<long>, counted array<long>, "
+    "counted_done array<long>"
+)
 
 
-def job_deltas(
+def block_deltas(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Signed count changes of one job id for the images of one micro-batch.
+    """Signed count changes for the job images of one block of job ids.
 
-    The state is the job's current image.  An image newer than it replaces
-    it: the old image's counts are retracted from its worker and the new
-    image's added to its own, which may be another worker.  Older and
-    redelivered images change nothing.
+    The state holds the current image of every job of the block.  An image
+    newer than its job's current one replaces it: the old image's counts are
+    retracted from its worker and the new image's added to its own, which
+    may be another worker.  Older and redelivered images change nothing, in
+    whatever order they arrive.
     """
-    newest = None
+    current: dict[int, tuple[int, int, int, int]] = {}
+    if state.exists:
+        for job, *image in zip(*state.get):
+            current[job] = tuple(image)
+    workers: list[int] = []
+    totals: list[int] = []
+    dones: list[int] = []
+    changed = False
     for images in batches:
-        written = images["written_us"].to_numpy()
-        i = int(written.argmax())
-        candidate = (
-            int(written[i]),
-            int(images["worker_id"].iat[i]),
-            int(images["counted"].iat[i]),
-            int(images["counted_done"].iat[i]),
+        columns = [images[c].tolist() for c in ("id", "written_us", "worker_id", "counted", "counted_done")]
+        for job, written, worker, counted, counted_done in zip(*columns):
+            old = current.get(job)
+            if old is not None and written <= old[0]:
+                continue
+            if old is not None:
+                workers.append(old[1])
+                totals.append(-old[2])
+                dones.append(-old[3])
+            workers.append(worker)
+            totals.append(counted)
+            dones.append(counted_done)
+            current[job] = (written, worker, counted, counted_done)
+            changed = True
+    if changed:
+        jobs = list(current)
+        state.update(
+            (jobs, *[[current[j][i] for j in jobs] for i in range(4)])
         )
-        if newest is None or candidate[0] > newest[0]:
-            newest = candidate
-    current = state.get if state.exists else None
-    if newest is None or (current is not None and newest[0] <= current[0]):
-        return
-    workers, totals, dones = [newest[1]], [newest[2]], [newest[3]]
-    if current is not None:
-        workers.append(current[1])
-        totals.append(-current[2])
-        dones.append(-current[3])
-    state.update(newest)
-    yield pd.DataFrame({"worker_id": workers, "d_total": totals, "d_done": dones}, dtype="int64")
+    if workers:
+        yield pd.DataFrame({"worker_id": workers, "d_total": totals, "d_done": dones}, dtype="int64")
 
 
 def start_attendance(
@@ -81,8 +97,8 @@ def start_attendance(
     """Start the per-worker attendance of ``year`` over a stream of job images.
 
     Two checkpointed states: the current image per job id (a pandas
-    function over Arrow batches, keyed by job) and the counts per worker
-    (Spark's streaming aggregation of the signed changes).  No watermark:
+    function over Arrow batches, keyed by blocks of job ids) and the counts
+    per worker (Spark's streaming aggregation of the signed changes).  No watermark:
     images however late still count.  After each micro-batch the changed
     workers' rates and verdicts are written.
     """
@@ -94,8 +110,9 @@ def start_attendance(
         counted.cast("long").alias("counted"),
         (counted & F.col("done")).cast("long").alias("counted_done"),
     )
-    deltas = keyed.groupBy("id").applyInPandasWithState(
-        job_deltas, _DELTA_SCHEMA, _JOB_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    blocks = keyed.withColumn("_block", F.floor(F.col("id") / JOB_BLOCK))
+    deltas = blocks.groupBy("_block").applyInPandasWithState(
+        block_deltas, _DELTA_SCHEMA, _BLOCK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     # every worker seen in an image gets a verdict, even when no count moves
     seen = images.select(
