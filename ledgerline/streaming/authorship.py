@@ -103,28 +103,41 @@ def row_checks(rows: DataFrame, person: DataFrame, post: DataFrame) -> DataFrame
     )
 
 
+# Posts per state block: one call of the state function serves the pairs of
+# a block of consecutive post ids, spreading the fixed cost of a call.
+POST_BLOCK = 64
+_BLOCK_STATE_SCHEMA = "person_ids array<long>, post_ids array<long>"
+
+
 def accept_once(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Accept the first arrival of a valid pair; later arrivals repeat its key.
+    """Accept the first arrival of each valid pair of a block; later arrivals repeat its key.
 
-    Emits one outcome row with counts: ``accepted`` (0 or 1) and, for the
-    repeats, ``copies`` primary_key rejections.  The state remembers that
-    the pair was accepted.
+    The state holds the pairs of the block accepted so far.  Emits one
+    outcome row per pair seen in the micro-batch, with counts: ``accepted``
+    (0 or 1) and ``copies``, the primary_key rejections of its repeats.
     """
-    arrivals = sum(len(b) for b in batches)
-    accepted = 0 if state.exists else 1
-    if accepted:
-        state.update((True,))
-    person_id, post_id = key
+    accepted: set[tuple[int, int]] = set(zip(*state.get)) if state.exists else set()
+    arrivals: dict[tuple[int, int], int] = {}
+    for rows in batches:
+        for pair in zip(rows["person_id"].tolist(), rows["post_id"].tolist()):
+            arrivals[pair] = arrivals.get(pair, 0) + 1
+    new = [pair for pair in arrivals if pair not in accepted]
+    if new:
+        accepted.update(new)
+        pairs = sorted(accepted)
+        state.update(([p for p, _ in pairs], [q for _, q in pairs]))
+    fresh = set(new)
+    pairs = list(arrivals)
     yield pd.DataFrame(
         {
-            "person_id": [person_id],
-            "post_id": [post_id],
-            "rule": ["primary_key"],
-            "column_name": [PAIR_KEY],
-            "accepted": [accepted],
-            "copies": [arrivals - accepted],
+            "person_id": [p for p, _ in pairs],
+            "post_id": [q for _, q in pairs],
+            "rule": "primary_key",
+            "column_name": PAIR_KEY,
+            "accepted": [int(pair in fresh) for pair in pairs],
+            "copies": [arrivals[pair] - int(pair in fresh) for pair in pairs],
         }
     )
 
@@ -141,7 +154,8 @@ def start_authorship_quarantine(
     """Check arriving authorship rows; append valid pairs once, quarantine the rest.
 
     Rows breaking a rule on their own are quarantined with each failed rule,
-    every occurrence counting.  Valid rows go through a per-pair state: the
+    every occurrence counting.  Valid rows go through a state of accepted
+    pairs, kept per block of post ids: the
     first arrival is accepted, every later one fails primary_key, in any
     split into micro-batches.  The result does not depend on the split, and
     a restart from the checkpoint neither loses nor repeats rows.
@@ -161,10 +175,10 @@ def start_authorship_quarantine(
     )
     valid = (
         checked.filter(F.size("_violations") == 0)
-        .select("person_id", "post_id")
-        .groupBy("person_id", "post_id")
+        .select("person_id", "post_id", F.floor(F.col("post_id") / POST_BLOCK).alias("_block"))
+        .groupBy("_block")
         .applyInPandasWithState(
-            accept_once, _OUTCOME_SCHEMA, "accepted boolean", "append", GroupStateTimeout.NoTimeout
+            accept_once, _OUTCOME_SCHEMA, _BLOCK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
     )
     outcomes = invalid.unionByName(valid)
