@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import shared_folder
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Keep, for every key, the row with the greatest ``order_col``.
@@ -78,6 +80,11 @@ def assign_ids(
     ranges before; only the per-range counts are ordered globally.
     """
     spark = df.sparkSession
+    # the rows are read three times below (cut points, numbering, range
+    # sizes); a reliable checkpoint in the shared folder computes them once
+    # and keeps them fixed if an executor is lost
+    shared_folder(spark)
+    df = df.checkpoint(eager=True)
     lead = order_cols[0]
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts: list[float] = []
