@@ -68,3 +68,23 @@ def test_hot_workers_are_split_by_time(spark, sf_small):
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
     running = [w for w in windows if "run_d_total" in w or "_in_d_total" in w]
     assert running and all("_bucket" in w for w in running)
+
+
+def test_latest_image_is_limited_before_the_shuffle(spark, sf_small):
+    lines = plan_of(cleaning.cleaning_current_report(spark, sf_small)).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(id" in line)
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    # the tree prints the scan last: the partial limit runs before the shuffle
+    assert partial > exchange
+
+
+def test_ids_are_numbered_without_a_global_sort_of_rows(spark, sf_small):
+    from ledgerline.operators.scheduling import schedule_count
+    from ledgerline.functions import assign_ids
+    from ledgerline.sources.tables import read_table
+
+    visits = schedule_count(read_table(spark, sf_small, "schedule_request"), "2025-01-01")
+    plan = plan_of(assign_ids(visits, ["request_id", "occurrence"], 0, buckets=4))
+    # rows are ranked inside ranges; only the per-range counts are broadcast
+    assert "rangepartitioning" not in plan
+    assert "BroadcastExchange" in plan
