@@ -29,7 +29,7 @@ from ledgerline.sources.schemas import FORTNIGHTLY, MONTHLY, PERIODS
 
 VISIT_COLUMNS = ("request_id", "occurrence", "worker_id", "residence_id", "job_date", "done", "paid")
 
-# Recursive reference: step one visit at a time, as the definition reads.
+# Expected-result SQL, recursive: step one visit at a time, as the definition reads.
 _SCHEDULE_SQL = """
 WITH RECURSIVE r AS (
   SELECT request_id, worker_id, residence_id, period, until, n,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import assign_ids, micros_between, running_scan, ts_literal
 
-# Reference SQL (DuckDB) for the reports below, over tables named as the inputs.
+# Expected-result SQL (DuckDB) for the reports below, over tables named as the inputs.
 SHIFT_MISSING_SQL = """
 WITH s AS (SELECT DISTINCT * FROM shift)
 SELECT e.id AS employee_id, s.id AS shift_id

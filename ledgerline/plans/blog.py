@@ -20,7 +20,7 @@ from ledgerline.plans.quality import (
 )
 from ledgerline.sources.schemas import ADDRESS, AUTHORSHIP, PERSON, POST
 
-# Reference SQL (DuckDB): violation counts per blog table, parents first.
+# Expected-result SQL (DuckDB): violation counts per blog table, parents first.
 BLOG_LOAD_RUN_SQL = (
     "WITH v AS (\n"
     + _union_sql(

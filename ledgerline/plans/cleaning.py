@@ -16,7 +16,7 @@ from ledgerline.sources.schemas import CLEANING, HOMEOWNER, RESIDENCE, WORKER
 
 DEFAULT_SCHEDULE_AS_OF = "2025-01-01"
 
-# --- reference SQL (DuckDB) ---
+# --- expected-result SQL (DuckDB) ---
 
 _CURRENT = """(
   SELECT * FROM (SELECT DISTINCT * FROM cleaning)

@@ -36,7 +36,7 @@ REFERENCES = (
 )
 
 
-# --- reference SQL (DuckDB), spelled out rule by rule from the table specs ---
+# --- expected-result SQL (DuckDB), spelled out rule by rule from the table specs ---
 
 _CURRENT_CLEANING_SQL = """(
   SELECT * FROM (SELECT DISTINCT * FROM cleaning)

@@ -14,7 +14,7 @@ from ledgerline.sources.schemas import EMPLOYEE, SHIFT
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
-# Reference SQL (DuckDB): the hours ranking over the next shift table, built
+# Expected-result SQL (DuckDB): the hours ranking over the next shift table, built
 # without ids - each added shift lasts 8 hours, each closed one ends at as_of.
 TIMECLOCK_DAILY_RUN_SQL = """
 WITH s AS (SELECT DISTINCT * FROM shift),

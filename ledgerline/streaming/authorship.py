@@ -34,7 +34,7 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 PAIR_KEY = "person_id,post_id"
 
-# Reference SQL (DuckDB) for the final quarantine.
+# Expected-result SQL (DuckDB) for the final quarantine.
 AUTHORSHIP_STREAM_QUARANTINE_SQL = """
 WITH t AS (
   SELECT a.person_id, a.post_id, pe.id IS NOT NULL AS pe_ok,

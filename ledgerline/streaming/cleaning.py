@@ -23,7 +23,7 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-# Reference SQL (DuckDB) for the final quarantine.
+# Expected-result SQL (DuckDB) for the final quarantine.
 CLEANING_STREAM_QUARANTINE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM cleaning)
 SELECT id, written_at, 'not_null' AS rule, 'worker_id' AS column_name FROM d WHERE worker_id IS NULL

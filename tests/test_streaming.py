@@ -130,7 +130,7 @@ def test_authorship_quarantine(spark, folder, tmp_path):
         spark, read_table(spark, folder, "authorship"), "authorship", tmp_path,
         lambda s: authorship.start_authorship_quarantine(s, person, post, accepted, quarantine, ck),
     )
-    # the reference SQL over the person and post tables and every authorship row fed
+    # the expected-result SQL over the person and post tables and every authorship row fed
     src = tmp_path / "src"
     for name in ("person", "post"):
         (src / f"{name}.parquet").symlink_to(f"{folder}/{name}.parquet")
