@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from ledgerline.functions import ts_literal
 from ledgerline.operators import attendance, scheduling
 from ledgerline.operators.cleaning import change_feed, current_jobs
-from ledgerline.operators.loading import rejected_rows, replay_attendance_trigger, validate_rows
+from ledgerline.operators.loading import (
+    accepted_rows,
+    check_rows,
+    replay_attendance_trigger,
+    violation_rows,
+)
 from ledgerline.operators.tables import append_rows, delete_restrict, load_typed
 from ledgerline.plans.common import Run, read, read_current_jobs
 from ledgerline.sources.schemas import CLEANING, HOMEOWNER, RESIDENCE, WORKER
@@ -307,11 +312,14 @@ def delete_restrict_run(
 
 
 def validated_load(spark: SparkSession, root: str, run: Run) -> dict[str, DataFrame]:
-    """Load the cleaning tables parents first; write accepted and rejected rows.
-
-    Each table's children are checked against its accepted rows as stored.
-    Returns the stored accepted tables and the stored violations
-    (``<table>_rejected`` and ``violations``).
+    """Load the cleaning tables parents first; store accepted and rejected rows.
+
+    Each table is checked once and stored as ``<table>_checked``: every row
+    with ``_violations``, the rules it fails, so the rejected rows and their
+    reasons are the rows with a non-empty list.  The accepted rows are stored
+    as ``<table>``, and children are checked against them.  Returns the
+    stored accepted tables, the stored checked tables (``<table>_checked``)
+    and all violations (``violations``), stored once.
     """
     worker, homeowner, residence, cleaning = read(
         spark, root, "worker", "homeowner", "residence", "cleaning"
@@ -321,11 +329,12 @@ def validated_load(spark: SparkSession, root: str, run: Run) -> dict[str, DataFr
     violations = []
 
     def step(name, df, spec, parents=None):
-        accepted, bad = validate_rows(df, spec, parents)
-        out[name] = run.write(accepted, name)
-        bad = run.write(bad, f"{name}_violations")
-        run.write(rejected_rows(df, spec, bad), f"{name}_rejected")
-        violations.append(bad)
+        # the checks (joins to the accepted parents included) run once; the
+        # accepted rows and the violations come from the stored result
+        checked = run.write(check_rows(df, spec, parents), f"{name}_checked")
+        out[f"{name}_checked"] = checked
+        out[name] = run.write(accepted_rows(checked, spec), name)
+        violations.append(violation_rows(checked, spec))
 
     step("worker", worker, WORKER)
     step("homeowner", homeowner, HOMEOWNER)
@@ -334,7 +343,7 @@ def validated_load(spark: SparkSession, root: str, run: Run) -> dict[str, DataFr
     all_bad = violations[0]
     for v in violations[1:]:
         all_bad = all_bad.unionByName(v)
-    out["violations"] = all_bad
+    out["violations"] = run.write(all_bad, "violations")
     return out
 
 

@@ -133,7 +133,9 @@ def test_load_splits_every_row(spark, sf_small, tmp_path):
     loaded = jobs.validated_load(spark, sf_small, run)
     for name in ("worker", "homeowner", "residence"):
         total = spark.read.parquet(f"{sf_small}/{name}.parquet").count()
-        rejected = spark.read.parquet(run.path(f"{name}_rejected")).count()
+        checked = loaded[f"{name}_checked"]
+        rejected = checked.filter(F.size("_violations") > 0).count()
+        assert checked.count() == total
         assert loaded[name].count() + rejected == total
 
 
