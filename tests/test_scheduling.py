@@ -97,3 +97,18 @@ def test_schedules_match_recursive_sql(spark, folder, tmp_path):
     assert_matches_sql(jobs.schedule_count_report(spark, folder, out_dir=out), folder, scheduling.SCHEDULE_COUNT_SQL)
     assert_matches_sql(jobs.schedule_run(spark, folder, out_dir=out), folder, jobs.SCHEDULE_RUN_SQL)
     assert_matches_sql(jobs.append_rows_run(spark, folder, out_dir=out), folder, jobs.APPEND_ROWS_SQL)
+
+
+def test_scheduled_visits_fail_only_the_rule_as_declared(spark):
+    from ledgerline.operators import quality
+    from ledgerline.sources.schemas import CLEANING
+
+    reqs = frame(spark, "schedule_request", [request(1, "monthly", n=2), request(2, "fortnightly", n=1)])
+    visits = scheduling.schedule_count(reqs, AS_OF).select(
+        F.col("request_id").alias("id"), "worker_id", "residence_id", "job_date", "done",
+        F.lit(None).cast("string").alias("feedback"), "paid",
+        F.lit("2025-01-01 00:00:00").cast("timestamp_ntz").alias("written_at"),
+    )
+    as_written = quality.check_predicate(visits, CLEANING, "done_and_paid", "paid", quality.done_and_paid())
+    assert as_written.count() == 3
+    assert quality.check_row_rules(visits, CLEANING).count() == 0
