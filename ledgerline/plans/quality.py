@@ -253,14 +253,28 @@ def all_violations(spark: SparkSession, root: str) -> DataFrame:
     scans and the current-job computation across them.
     """
     t = _tables(spark, root, *ALL_TABLES)
+    # not-null, length and row-predicate rules need only the row itself, so
+    # each table is flagged for all of them in a single projection
+    row_level = [
+        quality.flag_rows(
+            t[n],
+            n,
+            TABLES[n].row_key,
+            [
+                *(quality.not_null_checks(TABLES[n]) if n in NOT_NULL_TABLES else []),
+                *(quality.too_long_checks(TABLES[n]) if n in LENGTH_TABLES else []),
+                *(quality.predicate_checks(TABLES[n]) if n in PREDICATE_TABLES else []),
+            ],
+        )
+        for n in ALL_TABLES
+        if n in NOT_NULL_TABLES or n in LENGTH_TABLES or n in PREDICATE_TABLES
+    ]
     return quality.union_all(
         [
-            not_null_violations(t),
-            type_bounds_violations(t),
+            *row_level,
             primary_key_violations(t),
             unique_violations(t),
             foreign_key_violations(t),
-            predicate_violations(t),
             lookup_violations(t),
         ]
     )
