@@ -50,8 +50,9 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not shared_folder(spark, required=False):
+        # spark.checkpoint.dir cannot change once the session runs; the
+        # context's checkpoint folder can, and shared_folder reads it
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
     return spark
 
 
@@ -70,13 +71,12 @@ def shared_folder(spark: SparkSession, required: bool = True) -> str | None:
             # the context appends a random child folder; jobs use its parent
             folder = folder.rstrip("/").rsplit("/", 1)[0]
     if folder:
-        return folder.rstrip("/")
+        return _local_or_uri(folder.rstrip("/"))
     if not required:
         return None
     if spark.sparkContext.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="ledgerline-")
         spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
         return folder
     raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
 
@@ -89,6 +89,13 @@ def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     base = out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/ledgerline-runs"
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     folder = f"{base}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
-    if "://" not in folder:
+    if folder.startswith("/"):
         os.makedirs(folder, exist_ok=True)
     return folder
+
+
+def _local_or_uri(path: str) -> str:
+    """``file:`` URIs as plain local paths; other URIs unchanged."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return path

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,9 +52,13 @@ class BatchSink:
     def read(self, spark: SparkSession) -> DataFrame:
         """All batches written so far, with their ``batch_id``."""
         schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        if "://" not in self.path:
+        if self.path.startswith("/"):
             os.makedirs(self.path, exist_ok=True)
-        return spark.read.schema(schema).parquet(self.path)
+        try:
+            return spark.read.schema(schema).parquet(self.path)
+        except AnalysisException:
+            # no micro-batch has written yet
+            return spark.createDataFrame([], schema)
 
     def latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
         """For every key, the row of the latest batch that changed it."""
