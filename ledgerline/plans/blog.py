@@ -4,10 +4,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.operators import blog, credentials, quality
-from ledgerline.operators.loading import load_order_outcomes, reference_counts
+from ledgerline.operators.loading import all_or_nothing
 from ledgerline.plans.common import Run, read
 from ledgerline.plans.quality import (
     _LOOKUP_SQL,
@@ -185,35 +184,18 @@ def blog_load_run(spark: SparkSession, root: str, out_dir: str | None = None) ->
     Returns (table_name, violations, loaded) per table.
     """
     person, post, address, authorship = read(spark, root, "person", "post", "address", "authorship")
-    own = _blog_violations(person, post, address, authorship)
-    measures = quality.union_all(
-        [v.select("table_name", F.lit("own").alias("measure")) for v in own.values()]
-        + [
-            reference_counts(address, ADDRESS, "person_id", person),
-            reference_counts(authorship, AUTHORSHIP, "person_id", person),
-            reference_counts(authorship, AUTHORSHIP, "post_id", post),
-        ]
-    )
-    # every table is validated in one pass before anything is written
-    counts = {
-        (r.table_name, r.measure): r.n
-        for r in measures.groupBy("table_name", "measure").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    report = load_order_outcomes(
-        counts,
-        ["person", "post", "address", "authorship"],
-        {
-            "address": [("person_id", "person")],
-            "authorship": [("person_id", "person"), ("post_id", "post")],
-        },
+    tables = {"person": person, "post": post, "address": address, "authorship": authorship}
+    report = all_or_nothing(
+        tables,
+        list(_blog_violations(person, post, address, authorship).values()),
+        [
+            ("address", "person_id", "person"),
+            ("authorship", "person_id", "person"),
+            ("authorship", "post_id", "post"),
+        ],
     )
     run = Run(spark, "blog_load", out_dir)
-    stored = {
-        "person": credentials.with_password_digest(person),
-        "post": post,
-        "address": address,
-        "authorship": authorship,
-    }
+    stored = {**tables, "person": credentials.with_password_digest(person)}
     for outcome in report:
         if outcome["loaded"]:
             run.write(stored[outcome["table_name"]], outcome["table_name"])

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import ts_literal
 from ledgerline.operators import quality, timeclock
-from ledgerline.operators.loading import load_order_outcomes, reference_counts
+from ledgerline.operators.loading import all_or_nothing
 from ledgerline.operators.tables import update_where
 from ledgerline.plans.common import Run, read
-from ledgerline.sources.schemas import EMPLOYEE, SHIFT
+from ledgerline.sources.schemas import EMPLOYEE
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
@@ -138,24 +138,15 @@ def timeclock_load_run(spark: SparkSession, root: str, out_dir: str | None = Non
     Returns (table_name, violations, loaded) per table.
     """
     employee, shift = read(spark, root, "employee", "shift")
-    own = quality.union_all(
-        [
-            quality.check_not_null(employee, EMPLOYEE),
-            quality.check_type_bounds(employee, EMPLOYEE),
-            quality.check_primary_key(employee, EMPLOYEE),
-        ]
-    ).select("table_name", F.lit("own").alias("measure"))
-    measures = own.unionByName(reference_counts(shift, SHIFT, "employee_id", employee))
-    # one pass over both tables; the result is a handful of counts
-    counts = {
-        (r.table_name, r.measure): r.n
-        for r in measures.groupBy("table_name", "measure").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    report = load_order_outcomes(
-        counts, ["employee", "shift"], {"shift": [("employee_id", "employee")]}
-    )
+    own = [
+        quality.check_not_null(employee, EMPLOYEE),
+        quality.check_type_bounds(employee, EMPLOYEE),
+        quality.check_primary_key(employee, EMPLOYEE),
+    ]
+    tables = {"employee": employee, "shift": shift}
+    report = all_or_nothing(tables, own, [("shift", "employee_id", "employee")])
     run = Run(spark, "timeclock_load", out_dir)
-    for outcome, df in zip(report, (employee, shift)):
+    for outcome in report:
         if outcome["loaded"]:
-            run.write(df, outcome["table_name"])
+            run.write(tables[outcome["table_name"]], outcome["table_name"])
     return spark.createDataFrame(report, "table_name string, violations long, loaded boolean")
