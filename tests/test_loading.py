@@ -168,3 +168,24 @@ def test_clean_time_clock_loads_and_writes(spark, tmp_path):
     frame(spark, "employee", [(1, None, "p")]).write.mode("overwrite").parquet(str(src / "employee.parquet"))
     report = {r.table_name: (r.violations, r.loaded) for r in clock_jobs.timeclock_load_run(spark, str(src), str(tmp_path / "out2")).collect()}
     assert report == {"employee": (1, False), "shift": (2, False)}
+
+
+def test_failed_parent_fails_only_its_children(spark):
+    from ledgerline.operators import quality
+    from ledgerline.operators.loading import all_or_nothing
+    from ledgerline.sources.schemas import TABLES
+
+    person = frame(spark, "person", [(1, "a", "p", "L", None), (2, "b", "p", "A", None)])
+    post = frame(spark, "post", [(1, None, None, None, True)])  # a NULL title: post does not load
+    address = frame(spark, "address", [(1, "d", "s", "1", "p", 1), (2, "d", "s", "1", "p", None)])
+    authorship = frame(spark, "authorship", [(2, 1), (2, 1)])
+    tables = {"person": person, "post": post, "address": address, "authorship": authorship}
+    report = all_or_nothing(
+        tables,
+        [quality.check_not_null(post, TABLES["post"])],
+        [("address", "person_id", "person"), ("authorship", "person_id", "person"),
+         ("authorship", "post_id", "post")],
+    )
+    got = {r["table_name"]: (r["violations"], r["loaded"]) for r in report}
+    # both authorship rows point to a post table that did not load
+    assert got == {"person": (0, True), "post": (1, False), "address": (0, True), "authorship": (2, False)}
