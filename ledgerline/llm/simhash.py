@@ -205,6 +205,16 @@ def linked_stars(codes: np.ndarray, radius: int) -> list[tuple[int, int]]:
     return edges
 
 
+def remove_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs``, all columns, with only the smallest id of every near-duplicate class.
+
+    Rows without an id stay, and so do rows that repeat an id that stays.
+    """
+    classes = near_duplicates(docs, shingle_words, max_bits)
+    copies = stored(classes.filter("doc_id != component_id").select(F.col("doc_id").alias("_copy")), "copies")
+    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+
+
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate class of every document."""
     return near_duplicates(read_table(spark, folder, "documents"))
