@@ -106,12 +106,23 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
     )
     if shared.count() <= BROADCAST_ROWS:
         shared = F.broadcast(shared)
+    met = stored(
+        halves.join(shared, F.col("half.key") == shared.key, "left_semi").select(
+            "line", "line_id", "at", "half.*", F.length("line").alias("n")
+        ),
+        "lines_sharing_a_half",
+    )
+    # one edit changes the length by one at most: partners meet at n or n + 1
+    lengths = met.select("line_id", "key", F.explode(F.array("n", F.col("n") + 1)).alias("n"))
+    partners = lengths.groupBy("key", "n").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"))
+    partners = partners.filter("a != b").select("key", "n")
+    partners = partners.union(partners.select("key", F.col("n") - 1)).distinct()
     # the edit lies outside the shared half: after `first`, up to `last`
     near = stored(
-        halves.join(shared, F.col("half.key") == shared.key, "left_semi")
+        met.join(partners, ["key", "n"], "left_semi")
         .groupBy("line", "line_id")
-        .agg(F.min("at").alias("at"), F.min("half.first").alias("first"), F.max("half.last").alias("last")),
-        "lines_sharing_a_half",
+        .agg(F.min("at").alias("at"), F.min("first").alias("first"), F.max("last").alias("last")),
+        "lines_with_partners",
     )
     variants = near.select("line_id", "at", F.explode(_deletion_neighbourhood()).alias("v")).select(
         "line_id", "at", "v.variant", "v.cut"
