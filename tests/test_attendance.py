@@ -4,18 +4,16 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_matches_sql, folders, frame, rows_of
+from record_helpers import assert_matches_sql, folders, frame, rows_of
 from ledgerline.operators import attendance, cleaning
 from ledgerline.plans import cleaning as jobs
 
 W0 = dt.datetime(2024, 3, 1)
 
-# (job id, worker, residence, done) of sixteen February 2024 visits, in write order
+# (job id, worker, residence, done) of ten February 2024 visits in write order, made up for the test
 VISITS = [
-    (1, 1, 1, True), (2, 2, 2, True), (3, 3, 3, False), (4, 1, 4, True),
-    (5, 2, 5, True), (6, 3, 6, True), (7, 4, 7, True), (8, 5, 8, True),
-    (9, 1, 1, False), (10, 2, 2, True), (11, 3, 3, True), (12, 4, 4, True),
-    (13, 5, 5, True), (14, 1, 6, True), (15, 2, 7, True), (16, 3, 8, True),
+    (1, 2, 3, True), (2, 2, 1, False), (3, 4, 2, True), (4, 1, 5, False), (5, 2, 3, True),
+    (6, 4, 1, True), (7, 1, 2, True), (8, 2, 4, True), (9, 4, 4, False), (10, 1, 5, True),
 ]
 
 
@@ -28,25 +26,26 @@ def visits(spark, written=W0):
     return frame(spark, "cleaning", rows)
 
 
-def workers(spark, n=5):
+def workers(spark, n=4):
     return frame(spark, "worker", [(i, f"w{i}", f"{i:011d}") for i in range(1, n + 1)])
 
 
-def test_rates_of_the_seed(spark):
+def test_rates(spark):
     jobs_ = cleaning.current_jobs(visits(spark))
-    rates = {r.worker_id: r.pct for r in attendance.attendance_rate(workers(spark), jobs_, 2024).collect()}
-    assert rates == {1: 75.0, 2: 100.0, 3: 75.0, 4: 100.0, 5: 100.0}
+    rates = {r.worker_id: round(r.pct, 1) for r in attendance.attendance_rate(workers(spark), jobs_, 2024).collect()}
+    assert rates == {1: 66.7, 2: 75.0, 3: 0.0, 4: 66.7}
     later = attendance.attendance_rate(workers(spark), jobs_, 2025).collect()
     assert {(r.total, r.pct) for r in later} == {(0, 0.0)}
 
 
 def test_prune_uses_the_clock_year(spark):
     removed, remaining = attendance.attendance_prune(workers(spark), visits(spark), 2024)
-    assert removed.count() == 0 and remaining.count() == 5
-    # the same rows written during 2025 touch every worker, and nobody has 2025 jobs
+    assert sorted(r.worker_id for r in removed.collect()) == [1, 4]
+    assert sorted(r.id for r in remaining.collect()) == [2, 3]
+    # the same rows written during 2025 touch all workers with visits, and nobody has 2025 jobs
     removed, remaining = attendance.attendance_prune(workers(spark), visits(spark, dt.datetime(2025, 3, 1)), 2025)
-    assert sorted(r.worker_id for r in removed.collect()) == [1, 2, 3, 4, 5]
-    assert remaining.count() == 0
+    assert sorted(r.worker_id for r in removed.collect()) == [1, 2, 4]
+    assert [r.id for r in remaining.collect()] == [3]
 
 
 def test_prune_keeps_untouched_and_exact_threshold(spark):
@@ -66,11 +65,12 @@ def test_prune_keeps_untouched_and_exact_threshold(spark):
     assert [(r.worker_id, r.total, r.done) for r in removed.collect()] == [(3, 2, 1)]
 
 
-def test_running_rates_of_the_seed(spark):
+def test_running_rates(spark):
     run = {r.id: (r.worker_id, round(r.pct, 1), r.breach) for r in attendance.attendance_running(visits(spark), 2024).collect()}
-    assert [run[i][1] for i in (1, 4, 9, 14)] == [100.0, 100.0, 66.7, 75.0]
-    assert [run[i][1] for i in (3, 6, 11, 16)] == [0.0, 50.0, 66.7, 75.0]
-    assert sorted(i for i, r in run.items() if r[2]) == [3, 6, 9, 11]
+    assert [run[i][1] for i in (1, 2, 5, 8)] == [100.0, 50.0, 66.7, 75.0]
+    assert [run[i][1] for i in (4, 7, 10)] == [0.0, 50.0, 66.7]
+    assert [run[i][1] for i in (3, 6, 9)] == [100.0, 100.0, 66.7]
+    assert sorted(i for i, r in run.items() if r[2]) == [2, 4, 5, 7, 9, 10]
 
 
 def brute_running(images, year, threshold=75):

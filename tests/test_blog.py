@@ -3,7 +3,7 @@ import hashlib
 
 import pytest
 
-from conftest import assert_matches_sql, folders, frame, rows_of
+from record_helpers import assert_matches_sql, folders, frame, rows_of
 from ledgerline.operators import blog, credentials, quality
 from ledgerline.plans import blog as jobs
 from ledgerline.sources.schemas import ADDRESS, AUTHORSHIP
@@ -11,54 +11,44 @@ from ledgerline.sources.schemas import ADDRESS, AUTHORSHIP
 T0 = dt.datetime(2024, 2, 5, 10, 30)
 
 
-def seed(spark):
-    """Five people (1, 3, 5 readers; 2, 4 authors), five shared posts, five authorships."""
+def small_blog(spark):
+    """Two readers (11, 14) and two authors (12, 13) with three shared posts, made up for the test."""
     person = frame(
         spark,
         "person",
         [
-            (1, "Reader One", "pw-one", "L", "one@example.test"),
-            (2, "Author Two", "pw-two", "A", "two@example.test"),
-            (3, "Reader Three", "pw-three", "L", "three@example.test"),
-            (4, "Author Four", "pw-four", "A", "four@example.test"),
-            (5, "Reader Five", "pw-five", "L", "five@example.test"),
+            (11, "Noor", "pw-n", "L", "noor@example.test"),
+            (12, "Ilse", "pw-i", "A", "ilse@example.test"),
+            (13, "Tomas", "pw-t", "A", None),
+            (14, "Bea", "pw-b", "L", "bea@example.test"),
         ],
     )
-    titles = ["Intro", "Web", "Zeta", "Arch", "Data"]
-    post = frame(spark, "post", [(i, T0, titles[i - 1], "body", True) for i in range(1, 6)])
-    authorship = frame(spark, "authorship", [(2, 1), (4, 1), (2, 3), (4, 4), (2, 5)])
+    titles = {20: "Moss", 21: "Fern", 22: "Alder"}
+    post = frame(spark, "post", [(i, T0, title, "body", True) for i, title in titles.items()])
+    authorship = frame(spark, "authorship", [(12, 21), (13, 22), (13, 21)])
     address = frame(
         spark,
         "address",
-        [
-            (1, "Centre", "Street A", "123", "12345-678", 1),
-            (2, "Gardens", "Street B", "456", "23456-789", 3),
-            (3, "View", "Street C", "789", "34567-890", 5),
-        ],
+        [(1, "Old Town", "Mill Lane", "7", "44100-020", 11), (2, "Harbour", "Quay", "12b", "44100-111", 14)],
     )
     return person, post, authorship, address
 
 
 def test_golden_reports(spark):
-    person, post, authorship, address = seed(spark)
+    person, post, authorship, address = small_blog(spark)
     directory = {r.id: r.details for r in blog.person_directory(person, address).collect()}
-    assert directory[1] == "Centre, Street A, 123, 12345-678"
-    assert directory[2] == directory[4] == blog.AUTHOR_DETAILS
+    assert directory[11] == "Old Town, Mill Lane, 7, 44100-020"
+    assert directory[12] == directory[13] == blog.AUTHOR_DETAILS
     valid = blog.authorship_valid(authorship, person, post)
     counts = {r.post_id: r.author_count for r in blog.post_author_count(post, valid).collect()}
-    assert counts == {1: 2, 2: 0, 3: 1, 4: 1, 5: 1}
+    assert counts == {20: 0, 21: 2, 22: 1}
     listed = blog.post_author_list(post, valid, person).collect()
-    assert [r.post_id for r in listed] == [4, 5, 1, 2, 3]
-    authors = {r.post_id: r.authors for r in listed}
-    assert authors == {
-        1: "Author Two, Author Four", 2: None, 3: "Author Two", 4: "Author Four", 5: "Author Two"
-    }
+    assert [(r.post_id, r.authors) for r in listed] == [(22, "Tomas"), (21, "Ilse, Tomas"), (20, None)]
     roles = quality.check_authorship_roles(authorship, person, post, AUTHORSHIP)
     assert roles.count() == 0
-    # the seven reader pairs left out of the seed each break the role rule
-    readers = frame(spark, "authorship", [(1, 2), (3, 5), (5, 1), (1, 3), (3, 1), (5, 4), (1, 4)])
+    readers = frame(spark, "authorship", [(11, 20), (14, 22)])
     broken = quality.check_authorship_roles(readers, person, post, AUTHORSHIP).collect()
-    assert len(broken) == 7 and {r.rule for r in broken} == {"author_not_reader"}
+    assert len(broken) == 2 and {r.rule for r in broken} == {"author_not_reader"}
 
 
 def test_directory_fallbacks(spark):

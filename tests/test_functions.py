@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from record_helpers import rows_of
 from ledgerline.functions import assign_ids, explode_count, latest_per_key, running_scan
 
 

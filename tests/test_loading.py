@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, folders, frame, rows_of
+from record_helpers import assert_matches_sql, folders, frame, rows_of
 from ledgerline.operators.loading import replay_attendance_trigger, validate_rows
 from ledgerline.operators.tables import (
     LOAD_TYPED_SQL,
@@ -17,32 +17,30 @@ from ledgerline.operators.tables import (
 )
 from ledgerline.plans import cleaning as jobs
 from ledgerline.sources.schemas import CLEANING, HOMEOWNER, PERSON, POST, RESIDENCE, WORKER
-from test_attendance import VISITS, visits
+from test_attendance import visits
 
-# made-up tax ids for the test; ids 3 and 4 repeat those of 1 and 2
-WORKERS = [(1, "w1", "00000000001"), (2, "w2", "00000000002"), (3, "w3", "00000000001"),
-           (4, "w4", "00000000002"), (5, "w5", "00000000005"), (6, "w6", "00000000006"),
-           (7, "w7", "00000000007"), (8, "w8", "00000000008")]
-OWNERS = [(i, f"o{i}", f"{(3 if i == 4 else i):011d}") for i in range(1, 10)]
-HOMES = [(i, owner, "City", "District", "Street", None, 10 + i, 1 + i % 3)
-         for i, owner in enumerate([1, 2, 3, 1, 2, 3, 4, 5], start=1)]
+# made-up tax ids for the test; worker 4 repeats worker 2's, owner 3 repeats owner 1's
+WORKERS = [(1, "w1", "70000000001"), (2, "w2", "70000000002"), (3, "w3", "70000000003"), (4, "w4", "70000000002")]
+OWNERS = [(1, "o1", "80000000001"), (2, "o2", "80000000002"), (3, "o3", "80000000001")]
+HOMES = [(home, owner, "City", "District", "Street", None, 40, 2) for home, owner in [(1, 2), (2, 1), (3, 3), (4, 1), (5, 2)]]
 
 
 def test_cleaning_trace(spark):
     worker, worker_bad = validate_rows(frame(spark, "worker", WORKERS), WORKER)
-    assert sorted(r.id for r in worker.collect()) == [1, 2, 5, 6, 7, 8]
-    assert rows_of(worker_bad.select("row_key", "rule")) == {("3", "unique"): 1, ("4", "unique"): 1}
+    assert sorted(r.id for r in worker.collect()) == [1, 2, 3]
+    assert rows_of(worker_bad.select("row_key", "rule")) == {("4", "unique"): 1}
     owner, _ = validate_rows(frame(spark, "homeowner", OWNERS), HOMEOWNER)
-    assert sorted(r.id for r in owner.collect()) == [1, 2, 3, 5, 6, 7, 8, 9]
+    assert sorted(r.id for r in owner.collect()) == [1, 2]
     home, home_bad = validate_rows(frame(spark, "residence", HOMES), RESIDENCE, {"owner_id": owner})
-    assert sorted(r.id for r in home.collect()) == [1, 2, 3, 4, 5, 6, 8]
-    assert rows_of(home_bad.select("row_key", "rule", "column_name")) == {("7", "foreign_key", "owner_id"): 1}
+    assert sorted(r.id for r in home.collect()) == [1, 2, 4, 5]
+    assert rows_of(home_bad.select("row_key", "rule", "column_name")) == {("3", "foreign_key", "owner_id"): 1}
+    # visits 3, 6, 9 have the rejected worker, 1 and 5 the rejected home
     job, job_bad = validate_rows(visits(spark), CLEANING, {"worker_id": worker, "residence_id": home})
-    accepted = sorted(r.id for r in job.collect())
-    assert accepted == [1, 2, 4, 5, 8, 9, 10, 13, 14]
-    assert job.count() + job_bad.select("row_key").distinct().count() == len(VISITS)
+    assert sorted(r.id for r in job.collect()) == [2, 4, 7, 8, 10]
+    assert sorted({int(r.row_key) for r in job_bad.collect()}) == [1, 3, 5, 6, 9]
+    # a worker's first visit was missed both times, and is rolled back
     kept = {r.id: r.kept for r in replay_attendance_trigger(job, 2024).collect()}
-    assert sorted(i for i, k in kept.items() if k) == [1, 2, 4, 5, 8, 10, 13, 14]
+    assert sorted(i for i, k in kept.items() if k) == [7, 8, 10]
     assert not any(replay_attendance_trigger(job, 2025).select("kept").toPandas()["kept"])
 
 

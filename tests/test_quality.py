@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, folders, frame, rows_of
+from record_helpers import assert_matches_sql, folders, frame, rows_of
 from ledgerline.operators import quality
 from ledgerline.plans import quality as jobs
 from ledgerline.sources.schemas import ADDRESS, AUTHORSHIP, CLEANING, PERSON, RESIDENCE, SHIFT, WORKER

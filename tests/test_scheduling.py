@@ -4,7 +4,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, folders, frame
+from record_helpers import assert_matches_sql, folders, frame
 from ledgerline.functions import monthly_visit
 from ledgerline.operators import scheduling
 from ledgerline.plans import cleaning as jobs

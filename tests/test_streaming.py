@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_rows, rows_of
+from record_helpers import duck_rows, rows_of
 from ledgerline.operators import cleaning as cleaning_ops
 from ledgerline.operators import timeclock
 from ledgerline.operators.attendance import attendance_rate, in_breach
@@ -144,7 +144,7 @@ def test_attendance_updates_moves_and_late_images(spark, tmp_path):
     import datetime as dt
     from decimal import Decimal
 
-    from conftest import frame
+    from record_helpers import frame
 
     def image(jid, worker, done, minute):
         return (jid, worker, 1, dt.date(2024, 5, 1), done, None, Decimal("0"),
