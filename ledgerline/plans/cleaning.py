@@ -390,7 +390,7 @@ def schedule_run(
     with n > 0 to n visits; requests with an unknown period are set aside.
     Visits are numbered after the largest job id in (request_id, occurrence)
     order; a visit whose worker or residence is unknown is rejected and keeps
-    its id.
+    its id.  Writes the next job table: current jobs plus accepted visits.
     """
     worker, residence, cleaning, requests = read(
         spark, root, "worker", "residence", "cleaning", "schedule_request"
@@ -418,14 +418,12 @@ def schedule_run(
         .drop("_w", "_r")
     )
     checked = run.write(checked, "visits")
-    run.write(
-        checked.filter("accepted").select(
-            "id", "worker_id", "residence_id", "job_date", "done",
-            F.lit(None).cast("string").alias("feedback"), "paid",
-            ts_literal(f"{as_of} 00:00:00").alias("written_at"),
-        ),
-        "appended_jobs",
+    accepted = checked.filter("accepted").select(
+        "id", "worker_id", "residence_id", "job_date", "done",
+        F.lit(None).cast("string").alias("feedback"), "paid",
+        ts_literal(f"{as_of} 00:00:00").alias("written_at"),
     )
+    run.write(current_jobs(cleaning).unionByName(accepted), "cleaning")
     run.write(checked.filter(~F.col("accepted")), "rejected_visits")
     return checked.select(
         "id", "request_id", "occurrence", "worker_id", "residence_id", "job_date", "accepted"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
@@ -71,7 +70,7 @@ def shared_folder(spark: SparkSession, required: bool = True) -> str | None:
             # the context appends a random child folder; jobs use its parent
             folder = folder.rstrip("/").rsplit("/", 1)[0]
     if folder:
-        return _local_or_uri(folder.rstrip("/"))
+        return folder.rstrip("/")
     if not required:
         return None
     if spark.sparkContext.master.startswith("local"):
@@ -88,14 +87,17 @@ def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     """
     base = out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/ledgerline-runs"
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    folder = f"{base}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
-    if folder.startswith("/"):
-        os.makedirs(folder, exist_ok=True)
-    return folder
+    return f"{base}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _local_or_uri(path: str) -> str:
-    """``file:`` URIs as plain local paths; other URIs unchanged."""
-    if path.startswith("file:"):
-        return "/" + path[len("file:"):].lstrip("/")
-    return path
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"folder"``, ``"file"``, or None where nothing is stored.
+
+    Asks the file system that Spark reads the path from, which need not be
+    one that this process sees.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(hadoop_path):
+        return None
+    return "folder" if files.getFileStatus(hadoop_path).isDirectory() else "file"

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +20,16 @@ def table_path(root: str, name: str) -> str:
 def read_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a Parquet table and conform it to ``spec``'s declared schema.
 
-    Columns are matched by name, not position, and cast to the declared type;
-    a declared column missing from the files is an error rather than a column
-    of NULLs.  Only the file footers are consulted for the check.
+    Columns are matched by name, not position, and cast to the declared type.
+    A declared column missing from any of the table's files is an error rather
+    than a column of NULLs.
     """
     df = spark.read.parquet(path)
+    files = df.inputFiles()
+    if len(files) > 1:
+        _check_files(spark, files, path, spec)
     present = {name.lower(): name for name in df.columns}
-    missing = [c for c in spec.columns if c.lower() not in present]
-    if missing:
-        raise ValueError(f"{spec.name}: declared columns missing from {path}: {missing}")
+    _refuse_missing(spec, path, present)
     return df.select(
         *[
             F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name)
@@ -32,6 +38,30 @@ def read_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     )
 
 
+def _refuse_missing(spec: TableSpec, path: str, present: Iterable[str]) -> None:
+    missing = [c for c in spec.columns if c.lower() not in present]
+    if missing:
+        raise ValueError(f"{spec.name}: declared columns missing from {path}: {missing}")
+
+
+def _check_files(spark: SparkSession, files: list[str], path: str, spec: TableSpec) -> None:
+    """Read the footer of every file, spread over the executors, and refuse any that lacks a column.
+
+    Files are told apart by their columns alone, so at most a few rows come back.
+    """
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = []
+            for uri in batch.column(0).to_pylist():
+                store, name = FileSystem.from_uri(uri)
+                columns.append("\n".join(sorted(c.lower() for c in pq.read_schema(name, filesystem=store).names)))
+            yield pa.RecordBatch.from_arrays([pa.array(columns, pa.string())], ["columns"])
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+    for row in listed.mapInArrow(footers, "columns string").distinct().collect():
+        _refuse_missing(spec, path, row.columns.split("\n"))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read record table ``name`` from folder ``root`` with its declared schema."""
     return read_declared(spark, table_path(root, name), TABLES[name])

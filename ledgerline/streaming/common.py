@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import latest_per_key
+from ledgerline.session import path_kind
 from ledgerline.sources.schemas import TABLES
 from ledgerline.sources.tables import table_path
 
@@ -28,9 +27,9 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(root, name)
-    if "://" in path or os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
+    if path_kind(spark, path) == "file":
+        return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(root)
+    return reader.parquet(path)
 
 
 class BatchSink:
@@ -52,13 +51,10 @@ class BatchSink:
     def read(self, spark: SparkSession) -> DataFrame:
         """All batches written so far, with their ``batch_id``."""
         schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        if self.path.startswith("/"):
-            os.makedirs(self.path, exist_ok=True)
-        try:
-            return spark.read.schema(schema).parquet(self.path)
-        except AnalysisException:
+        if path_kind(spark, self.path) is None:
             # no micro-batch has written yet
             return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path)
 
     def latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
         """For every key, the row of the latest batch that changed it."""

@@ -1,11 +1,11 @@
-from ledgerline.session import _local_or_uri, run_folder, shared_folder
+from ledgerline.session import path_kind, run_folder, shared_folder
 
 
-def test_checkpoint_folder_paths():
-    assert _local_or_uri("file:/tmp/x") == "/tmp/x"
-    assert _local_or_uri("file:///tmp/x") == "/tmp/x"
-    assert _local_or_uri("hdfs://nn:8020/shared") == "hdfs://nn:8020/shared"
-    assert _local_or_uri("/tmp/x") == "/tmp/x"
+def test_path_kinds(spark, tmp_path):
+    (tmp_path / "one").write_text("x")
+    for prefix in ("", "file:", "file://"):
+        kinds = [path_kind(spark, f"{prefix}{tmp_path}{name}") for name in ("", "/one", "/none")]
+        assert kinds == ["folder", "file", None]
 
 
 def test_runs_get_fresh_folders(spark, tmp_path):
