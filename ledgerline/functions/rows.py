@@ -9,8 +9,10 @@ than sorted and scanned by one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import shared_folder
@@ -56,14 +58,6 @@ def explode_count(
     return exploded.withColumn(out_col, F.col(out_col).cast("int")).drop("_chunk")
 
 
-def _bucket_of(col: str, cuts: Sequence[float]) -> Column:
-    """Number of cut points <= ``col``: a monotone bucket number (NULL sorts first)."""
-    if not cuts:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(c)) for c in cuts])
-    return F.coalesce(F.size(F.filter(arr, lambda c: c <= F.col(col).cast("double"))), F.lit(0))
-
-
 def assign_ids(
     df: DataFrame,
     order_cols: Sequence[str],
@@ -74,27 +68,24 @@ def assign_ids(
     """Give rows the ids start+1, start+2, ... in ``order_cols`` order, with no gap.
 
     ``order_cols`` must identify a row, so the ids do not depend on the
-    partitioning and a recomputed task yields the same ids.  Rows are cut into
-    ranges of the leading order column at approximate quantiles (a bounded list
-    of numbers), numbered inside each range, and offset by the sizes of the
-    ranges before; only the per-range counts are ordered globally.
+    partitioning.  Rows are cut into ranges of the whole order key, so rows
+    that share its first column still spread over many tasks; they are
+    numbered inside each range and offset by the sizes of the ranges before.
     """
     spark = df.sparkSession
-    # the rows are read three times below (cut points, numbering, range
-    # sizes); a reliable checkpoint in the shared folder computes them once
-    # and keeps them fixed if an executor is lost
-    shared_folder(spark)
-    df = df.checkpoint(eager=True)
-    lead = order_cols[0]
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts: list[float] = []
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        cuts = sorted({c for c in df.approxQuantile(lead, probs, 0.001) if c is not None})
-    bucketed = df.withColumn("_id_bucket", _bucket_of(lead, cuts))
-    within = Window.partitionBy("_id_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    numbered = bucketed.withColumn("_id_rank", F.row_number().over(within))
-    sizes = bucketed.groupBy("_id_bucket").agg(F.count(F.lit(1)).alias("_id_size"))
+    # a reliable checkpoint in the shared folder keeps the ranges as they are
+    # if an executor is lost
+    shared_folder(spark)
+    ranged = (
+        df.repartitionByRange(n_buckets, *order)
+        .withColumn("_id_bucket", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_id_bucket").orderBy(*order)
+    numbered = ranged.withColumn("_id_rank", F.row_number().over(within))
+    sizes = ranged.groupBy("_id_bucket").agg(F.count(F.lit(1)).alias("_id_size"))
     # one row per bucket: a bounded table, so ordering and broadcasting it is safe
     before = Window.orderBy("_id_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
@@ -128,7 +119,7 @@ def running_scan(
     group is spread over as many tasks as it has buckets.  With
     ``inclusive=False`` a row sees only the rows before it (NULL for a min or
     max, 0 for a sum, when there are none).  Minimum and maximum also work on
-    struct columns, which compare field by field.  ``by`` values must not be NULL.
+    struct columns, which compare field by field.  NULL groups and buckets are kept.
     Adds ``prefix + col`` for every column.
     """
     agg = {"sum": F.sum, "min": F.min, "max": F.max}[how]
@@ -136,12 +127,14 @@ def running_scan(
     per_bucket = df.groupBy(*keys).agg(*[agg(c).alias(c) for c in cols])
     earlier = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
-        *keys, *[agg(F.col(c)).over(earlier).alias(f"_carry_{c}") for c in cols]
+        *[F.col(k).alias(f"_key_{k}") for k in keys], *[agg(F.col(c)).over(earlier).alias(f"_carry_{c}") for c in cols]
     )
     end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     scanned = df.select("*", *[agg(F.col(c)).over(within).alias(f"_in_{c}") for c in cols])
-    joined = scanned.join(carried, keys, "inner")
+    # null-safe, so that rows without a group or a bucket stay
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    joined = scanned.join(carried, reduce(and_, same)).drop(*[f"_key_{k}" for k in keys])
     for c in cols:
         inner, carry = F.col(f"_in_{c}"), F.col(f"_carry_{c}")
         if how == "sum":

@@ -33,7 +33,8 @@ def start_shift_hours(
     Each shift id counts once however often it is delivered (the seen ids
     live in the checkpointed state), and there is no lateness cutoff, so
     shifts arriving days late count like any other.  Totals of the employees
-    a micro-batch changed are written after it, with their names.
+    a micro-batch changed are written after it, with their names; the join
+    with the names leaves out unknown employees.
     """
     counted = (
         shifts.filter(
@@ -42,7 +43,6 @@ def start_shift_hours(
             & F.col("employee_id").isNotNull()
         )
         .dropDuplicates(["id"])
-        .join(employee.select(F.col("id").alias("employee_id")), "employee_id", "left_semi")
         .select("employee_id", micros_between("clock_in", "clock_out").alias("_us"))
     )
     totals = counted.groupBy("employee_id").agg(F.sum("_us").cast("long").alias("worked_us"))

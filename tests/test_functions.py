@@ -24,6 +24,20 @@ def test_assign_ids_with_ties_on_the_lead_column(spark):
     assert [i for _, _, i in ids] == list(range(1, 501))
 
 
+def test_assign_ids_spread_a_hot_lead_value(spark):
+    df = spark.createDataFrame([(7 if k % 10 else k, k) for k in range(4000)], "a long, b long")
+    numbered = assign_ids(df, ["a", "b"], 0, buckets=8)
+    assert sorted(r.id for r in numbered.collect()) == list(range(1, 4001))
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert "_id_bucket" in plan and "filter(array(" not in plan
+
+
+def test_running_scan_keeps_rows_without_a_group(spark):
+    df = spark.createDataFrame([(None, 1, 5, 0), (None, 2, 6, None), (3, 1, 1, 0)], "g long, t long, v long, b long")
+    got = {(r.g, r.t): r.run_v for r in running_scan(df, ["g"], ["t"], "b", ["v"]).collect()}
+    assert got.keys() == {(None, 1), (None, 2), (3, 1)}
+
+
 def test_explode_count(spark):
     df = spark.createDataFrame([(1, 7), (2, 0), (3, None), (4, -2), (5, 3)], "k long, n int")
     got = rows_of(explode_count(df, "n", "i", chunk_size=3, spread_by=["k"]).select("k", "i"))
