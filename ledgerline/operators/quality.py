@@ -16,6 +16,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions import explode_count, row_key, rtrim_blanks
 from ledgerline.operators.blog import person_is_reader, post_allows_coauthors
@@ -235,3 +236,21 @@ def check_authorship_roles(
             ("post_shared", "post_id", ~F.coalesce(F.col("allows_coauthors"), F.lit(False))),
         ],
     )
+
+
+def check_decimal_bounds(df: DataFrame, spec: TableSpec, column: str, declared: T.DecimalType) -> DataFrame:
+    """Rows whose ``column``, rounded half away from zero, is too large for ``declared``."""
+    limit = F.lit(10 ** (declared.precision - declared.scale))
+    return df.filter(F.abs(F.round(column, declared.scale)) >= limit).select(
+        F.lit(spec.name).alias("table_name"),
+        F.concat_ws(",", *spec.row_key).alias("row_key"),
+        F.lit("decimal_overflow").alias("rule"),
+        F.lit(column).alias("column_name"),
+    )
+
+
+# Expected-result SQL (DuckDB).
+CHECK_DECIMAL_BOUNDS_SQL = """
+SELECT 'price' AS table_name, CAST(id AS VARCHAR) AS row_key, 'decimal_overflow' AS rule, 'amount' AS column_name
+FROM price WHERE abs(amount) >= 99999999.995
+"""

@@ -80,6 +80,11 @@ def post_defaults(as_of: str | _dt.datetime) -> dict[str, Column]:
     return {"published_at": ts_literal(as_of), "shared": F.lit(False)}
 
 
+def shift_defaults(as_of: str | _dt.datetime) -> dict[str, Column]:
+    """Defaults of the shift table: clocked in now."""
+    return {"clock_in": ts_literal(as_of)}
+
+
 def append_rows(
     rows: DataFrame, order_by: Sequence[str], start_id: int, id_col: str = "id"
 ) -> DataFrame:

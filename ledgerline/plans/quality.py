@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerline.operators import quality
 from ledgerline.operators.cleaning import current_jobs
 from ledgerline.plans.common import Run, read
-from ledgerline.sources.schemas import TABLES
+from ledgerline.sources.schemas import PRICE, PRICE_AMOUNT, TABLES
+from ledgerline.sources.tables import read_table
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
@@ -212,6 +213,12 @@ def type_bounds_report(spark: SparkSession, root: str) -> DataFrame:
     return type_bounds_violations(_tables(spark, root, *LENGTH_TABLES))
 
 
+def decimal_bounds_report(spark: SparkSession, root: str) -> DataFrame:
+    """Prices too large for their declared decimal column."""
+    price = read_table(spark, root, "price")
+    return quality.check_decimal_bounds(price, PRICE, "amount", PRICE_AMOUNT)
+
+
 def primary_key_report(spark: SparkSession, root: str) -> DataFrame:
     """NULL or repeated keys."""
     return primary_key_violations(_tables(spark, root, *KEY_TABLES))

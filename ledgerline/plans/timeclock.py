@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions import ts_literal
 from ledgerline.operators import quality, timeclock
 from ledgerline.operators.loading import all_or_nothing
-from ledgerline.operators.tables import update_where
+from ledgerline.operators.tables import append_rows, apply_defaults, shift_defaults, update_where
 from ledgerline.plans.common import Run, read
-from ledgerline.sources.schemas import EMPLOYEE
+from ledgerline.sources.schemas import EMPLOYEE, SHIFT
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
@@ -95,6 +95,23 @@ def shift_backfill_run(
     return run.write(timeclock.shift_backfill(employee, shift, as_of, hours), "shift")
 
 
+def clock_in_run(
+    batch: DataFrame, shift: DataFrame, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Append a batch of shifts, one per ``employee_id``, and store the next shift table.
+
+    Columns the batch omits take their defaults: the clock-in is ``as_of``, the
+    clock-out NULL.  Returns the new shifts, numbered after the largest id.
+    """
+    last = shift.agg(F.max("id")).first()[0] or 0
+    numbered = append_rows(batch, ["employee_id"], last)
+    run = Run(batch.sparkSession, "clock_in", out_dir)
+    new = apply_defaults(numbered, SHIFT, shift_defaults(as_of)).select(*SHIFT.columns)
+    new = run.write(new, "new_shifts")
+    run.write(shift.unionByName(new), "shift")
+    return new
+
+
 def timeclock_daily_run(
     spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, hours: int = 8,
     out_dir: str | None = None,

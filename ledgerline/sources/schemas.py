@@ -152,11 +152,21 @@ SCHEDULE_REQUEST = TableSpec(
     row_key=("request_id",),
 )
 
+# Prices as entered; the declared column of the amount is PRICE_AMOUNT.
+PRICE = TableSpec(
+    "price",
+    _schema(
+        ("id", _L), ("amount", T.DecimalType(14, 4)), ("valid_from", T.DateType()), ("valid_to", T.DateType()),
+        ("size_id", _L),
+    ),
+)
+PRICE_AMOUNT = T.DecimalType(10, 2)
+
 TABLES: dict[str, TableSpec] = {
     spec.name: spec
     for spec in (
         EMPLOYEE, SHIFT, PERSON, POST, AUTHORSHIP, ADDRESS, LOGIN_ATTEMPT,
-        WORKER, HOMEOWNER, RESIDENCE, CLEANING, SCHEDULE_REQUEST,
+        WORKER, HOMEOWNER, RESIDENCE, CLEANING, SCHEDULE_REQUEST, PRICE,
     )
 }
 
