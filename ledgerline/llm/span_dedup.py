@@ -87,7 +87,7 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, min_words: i
                 found += own
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.int64())], ["id", "span"])
 
-    found = rows.mapInArrow(spans, "id long, span long")
+    found = stored(rows.mapInArrow(spans, "id long, span long"), "spans")
     repeated = found.groupBy("span").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a != b")
     later = (
         found.join(stored(repeated.select("span", "a"), "repeated_spans"), "span")
