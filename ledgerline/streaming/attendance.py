@@ -37,53 +37,37 @@ _DELTA_SCHEMA = "worker_id long, d_total long, d_done long"
 # consecutive ids, which spreads the fixed cost of a call over many jobs
 # while the state rewritten per touched block stays small.
 JOB_BLOCK = 128
-_BLOCK_STATE_SCHEMA = (
-    "ids array<long>, written array<long>, workers array<long>, counted array<long>, "
-    "counted_done array<long>"
-)
+_IMAGE = ["id", "written_us", "worker_id", "counted", "counted_done"]
+_BLOCK_STATE_SCHEMA = ", ".join(f"{column} array<long>" for column in _IMAGE)
 
 
 def block_deltas(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Signed count changes for the job images of one block of job ids.
+    """Net count changes per worker for the job images of one block of job ids.
 
-    The state holds the current image of every job of the block.  An image
-    newer than its job's current one replaces it: the old image's counts are
-    retracted from its worker and the new image's added to its own, which
-    may be another worker.  Older and redelivered images change nothing, in
+    The state holds the current image of every job of the block.  The newest
+    arriving image of a job replaces it if it is newer still: the old image's
+    counts are retracted from its worker and the new image's added to its
+    own, which may be another worker.  Older and redelivered images change nothing, in
     whatever order they arrive.
     """
-    current: dict[int, tuple[int, int, int, int]] = {}
-    if state.exists:
-        for job, *image in zip(*state.get):
-            current[job] = tuple(image)
-    workers: list[int] = []
-    totals: list[int] = []
-    dones: list[int] = []
-    changed = False
+    newest = None
     for images in batches:
-        columns = [images[c].tolist() for c in ("id", "written_us", "worker_id", "counted", "counted_done")]
-        for job, written, worker, counted, counted_done in zip(*columns):
-            old = current.get(job)
-            if old is not None and written <= old[0]:
-                continue
-            if old is not None:
-                workers.append(old[1])
-                totals.append(-old[2])
-                dones.append(-old[3])
-            workers.append(worker)
-            totals.append(counted)
-            dones.append(counted_done)
-            current[job] = (written, worker, counted, counted_done)
-            changed = True
-    if changed:
-        jobs = list(current)
-        state.update(
-            (jobs, *[[current[j][i] for j in jobs] for i in range(4)])
-        )
-    if workers:
-        yield pd.DataFrame({"worker_id": workers, "d_total": totals, "d_done": dones}, dtype="int64")
+        newest = pd.concat([newest, images.drop(columns="_block", errors="ignore")])
+        newest = newest.sort_values("written_us", ascending=False, kind="stable").drop_duplicates("id")
+    held = pd.DataFrame(dict(zip(_IMAGE, state.get if state.exists else [[]] * len(_IMAGE))), dtype="int64")
+    both = newest[_IMAGE].merge(held, on="id", how="left", suffixes=("", "_held"))
+    changed = both[~(both["written_us"] <= both["written_us_held"])]
+    if changed.empty:
+        return
+    current = pd.concat([held[~held["id"].isin(changed["id"])], changed[_IMAGE]])
+    state.update(tuple(current[c].tolist() for c in _IMAGE))
+    replaced = held[held["id"].isin(changed["id"])]
+    deltas = pd.concat([changed[_IMAGE], replaced.assign(counted=-replaced["counted"], counted_done=-replaced["counted_done"])])
+    yield deltas.groupby("worker_id", as_index=False)[["counted", "counted_done"]].sum().set_axis(
+        ["worker_id", "d_total", "d_done"], axis=1
+    )
 
 
 def start_attendance(

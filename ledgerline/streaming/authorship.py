@@ -2,37 +2,32 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.functions import explode_count
 from ledgerline.operators.blog import reader_ids
 from ledgerline.plans.common import Run
-from ledgerline.sources.schemas import AUTHORSHIP
-from ledgerline.sources.tables import read_table
-from ledgerline.streaming.common import BatchSink, run_to_end, stream_table
-
-# The pandas functions below run in Python workers; ship them by value so the
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ledgerline.sources.tables import read_table, write_table
+from ledgerline.streaming.common import BatchSink, join_parent, run_to_end, stream_table
 
-QUARANTINE_SCHEMA = T.StructType(
+ARRIVALS_SCHEMA = T.StructType(
     [
         T.StructField("person_id", T.LongType()),
         T.StructField("post_id", T.LongType()),
-        T.StructField("rule", T.StringType()),
-        T.StructField("column_name", T.StringType()),
+        T.StructField(
+            "violations",
+            T.ArrayType(
+                T.StructType([T.StructField("rule", T.StringType()), T.StructField("column_name", T.StringType())])
+            ),
+        ),
+        T.StructField("arrivals", T.LongType()),
     ]
 )
 PAIR_KEY = "person_id,post_id"
+OUTCOME_KEY = ["person_id", "post_id", "violations"]
 
 # Expected-result SQL (DuckDB) for the final quarantine.
 AUTHORSHIP_STREAM_QUARANTINE_SQL = """
@@ -62,11 +57,9 @@ UNION ALL
 SELECT person_id, post_id, 'primary_key', 'person_id,post_id' FROM repeats
 """
 
-_OUTCOME_SCHEMA = "person_id long, post_id long, rule string, column_name string, accepted long, copies long"
-
 
 def row_checks(rows: DataFrame, person: DataFrame, post: DataFrame) -> DataFrame:
-    """Add ``_violations``: the rules an authorship row breaks on its own.
+    """Rows (person_id, post_id, violations): the rules each authorship row breaks on its own.
 
     not_null on either id; foreign_key for an unknown person or post;
     author_not_reader when the person is a reader; post_shared unless the
@@ -79,11 +72,9 @@ def row_checks(rows: DataFrame, person: DataFrame, post: DataFrame) -> DataFrame
     posts = post.select(F.col("id").alias("_post"), F.col("shared").alias("_shared")).withColumn(
         "_post_ok", F.lit(True)
     )
-    joined = (
-        rows.join(people, rows["person_id"] == people["_person"], "left")
-        .join(readers, rows["person_id"] == readers["_reader"], "left")
-        .join(posts, rows["post_id"] == posts["_post"], "left")
-    )
+    joined = join_parent(rows, people, "person_id", "post_id")
+    joined = join_parent(joined, readers, "person_id", "post_id")
+    joined = join_parent(joined, posts, "post_id", "person_id")
     checks = [
         ("not_null", "person_id", F.col("person_id").isNull()),
         ("not_null", "post_id", F.col("post_id").isNull()),
@@ -98,117 +89,79 @@ def row_checks(rows: DataFrame, person: DataFrame, post: DataFrame) -> DataFrame
             for rule, col, cond in checks
         ]
     )
-    return joined.select(
-        "person_id", "post_id", F.filter(hits, lambda h: h.isNotNull()).alias("_violations")
-    )
-
-
-# Posts per state block: one call of the state function serves the pairs of
-# a block of consecutive post ids, spreading the fixed cost of a call.
-POST_BLOCK = 64
-_BLOCK_STATE_SCHEMA = "person_ids array<long>, post_ids array<long>"
-
-
-def accept_once(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Accept the first arrival of each valid pair of a block; later arrivals repeat its key.
-
-    The state holds the pairs of the block accepted so far.  Emits one
-    outcome row per pair seen in the micro-batch, with counts: ``accepted``
-    (0 or 1) and ``copies``, the primary_key rejections of its repeats.
-    """
-    accepted: set[tuple[int, int]] = set(zip(*state.get)) if state.exists else set()
-    arrivals: dict[tuple[int, int], int] = {}
-    for rows in batches:
-        for pair in zip(rows["person_id"].tolist(), rows["post_id"].tolist()):
-            arrivals[pair] = arrivals.get(pair, 0) + 1
-    new = [pair for pair in arrivals if pair not in accepted]
-    if new:
-        accepted.update(new)
-        pairs = sorted(accepted)
-        state.update(([p for p, _ in pairs], [q for _, q in pairs]))
-    fresh = set(new)
-    pairs = list(arrivals)
-    yield pd.DataFrame(
-        {
-            "person_id": [p for p, _ in pairs],
-            "post_id": [q for _, q in pairs],
-            "rule": "primary_key",
-            "column_name": PAIR_KEY,
-            "accepted": [int(pair in fresh) for pair in pairs],
-            "copies": [arrivals[pair] - int(pair in fresh) for pair in pairs],
-        }
-    )
+    return joined.select("person_id", "post_id", F.filter(hits, lambda h: h.isNotNull()).alias("violations"))
 
 
 def start_authorship_quarantine(
     rows: DataFrame,
     person: DataFrame,
     post: DataFrame,
-    accepted: BatchSink,
-    quarantine: BatchSink,
+    sink: BatchSink,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Check arriving authorship rows; append valid pairs once, quarantine the rest.
-
-    Rows breaking a rule on their own are quarantined with each failed rule,
-    every occurrence counting.  Valid rows go through a state of accepted
-    pairs, kept per block of post ids: the
-    first arrival is accepted, every later one fails primary_key, in any
-    split into micro-batches.  The result does not depend on the split, and
-    a restart from the checkpoint neither loses nor repeats rows.
+    """Check arriving authorship rows and count the arrivals of every pair and outcome.
+
+    Spark's streaming aggregation keeps the counts in checkpointed state; the
+    counts a micro-batch changed are written after it.  ``accepted_pairs`` and
+    ``quarantined_rows`` follow from the newest counts, so neither depends on
+    the split into micro-batches, and a restart loses and repeats nothing.
     """
-    checked = row_checks(rows, person, post)
-    invalid = checked.filter(F.size("_violations") > 0).select(
-        "person_id",
-        "post_id",
-        F.explode("_violations").alias("_hit"),
-    ).select(
-        "person_id",
-        "post_id",
-        "_hit.rule",
-        "_hit.column_name",
-        F.lit(0).cast("long").alias("accepted"),
-        F.lit(1).cast("long").alias("copies"),
+    counts = row_checks(rows, person, post).groupBy("person_id", "post_id", "violations").agg(
+        F.count("*").alias("arrivals")
     )
-    valid = (
-        checked.filter(F.size("_violations") == 0)
-        .select("person_id", "post_id", F.floor(F.col("post_id") / POST_BLOCK).alias("_block"))
-        .groupBy("_block")
-        .applyInPandasWithState(
-            accept_once, _OUTCOME_SCHEMA, _BLOCK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
+    writer = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(sink.write)
     )
-    outcomes = invalid.unionByName(valid)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        accepted.write(batch.filter(F.col("accepted") > 0), batch_id)
-        rejected = explode_count(batch.filter(F.col("copies") > 0), "copies", "_copy")
-        quarantine.write(rejected, batch_id)
-        batch.unpersist()
-
-    writer = outcomes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def accepted_pairs(arrivals: DataFrame) -> DataFrame:
+    """Every valid pair once, however often it arrived."""
+    return arrivals.filter(F.size("violations") == 0).select("person_id", "post_id")
+
+
+def quarantined_rows(arrivals: DataFrame) -> DataFrame:
+    """One row per rejected arrival and failed rule.
+
+    A valid pair is accepted at its first arrival; each later one fails
+    ``primary_key``.
+    """
+    valid = F.size("violations") == 0
+    repeat = F.array(F.struct(F.lit("primary_key").alias("rule"), F.lit(PAIR_KEY).alias("column_name")))
+    failed = arrivals.select(
+        "person_id",
+        "post_id",
+        F.explode(F.when(valid, repeat).otherwise(F.col("violations"))).alias("_hit"),
+        F.when(valid, F.col("arrivals") - 1).otherwise(F.col("arrivals")).alias("_copies"),
+    )
+    return explode_count(failed, "_copies", "_copy").select(
+        "person_id", "post_id", "_hit.rule", "_hit.column_name"
+    )
+
+
 def authorship_quarantine_run(
     spark: SparkSession, root: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Check the authorship rows of ``root`` as a stream; return the quarantined rules."""
+    """Check the authorship rows of ``root`` as a stream; return the quarantined rules.
+
+    Stores the accepted pairs as ``authorship`` and the rejected rows as
+    ``quarantine``.
+    """
     run = Run(spark, "authorship_quarantine", out_dir)
-    accepted = BatchSink(run.path("authorship"), AUTHORSHIP.schema)
-    quarantine = BatchSink(run.path("quarantine"), QUARANTINE_SCHEMA)
+    sink = BatchSink(run.path("arrivals"), ARRIVALS_SCHEMA)
     query = start_authorship_quarantine(
         stream_table(spark, root, "authorship"),
         read_table(spark, root, "person"),
         read_table(spark, root, "post"),
-        accepted,
-        quarantine,
+        sink,
         run.path("checkpoint"),
     )
     run_to_end(query)
-    return quarantine.read(spark).drop("batch_id")
+    arrivals = sink.latest(spark, OUTCOME_KEY)
+    write_table(accepted_pairs(arrivals), run.path("authorship"))
+    write_table(quarantined_rows(arrivals), run.path("quarantine"))
+    return spark.read.parquet(run.path("quarantine"))

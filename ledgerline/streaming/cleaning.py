@@ -11,7 +11,7 @@ from ledgerline.functions import latest_per_key
 from ledgerline.plans.common import Run
 from ledgerline.sources.schemas import CLEANING
 from ledgerline.sources.tables import read_table, write_table
-from ledgerline.streaming.common import BatchSink, run_to_end, stream_table
+from ledgerline.streaming.common import BatchSink, join_parent, run_to_end, stream_table
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -44,21 +44,16 @@ def start_merge(
 ) -> StreamingQuery:
     """Upsert arriving images by job id.
 
-    Spark's streaming aggregation keeps the latest image per id in
-    checkpointed state: a new id is inserted, a later image replaces the
-    stored one, an older or repeated image changes nothing.  The ids a
-    micro-batch changed are written as that batch's upserts; a replayed
-    batch rewrites the same folder, so replays are idempotent.
+    Each micro-batch writes the newest image of every job it holds as its
+    upserts.  An older or repeated image may be among them; it changes
+    nothing, since ``merged_table`` takes the newest upsert of every id.  The
+    stream keeps no state, and a replayed batch rewrites its own folder.
     """
-    cols = CLEANING.columns
-    latest = images.groupBy("id").agg(
-        F.max_by(F.struct(*cols), F.col("written_at")).alias("_image")
-    ).select("_image.*")
-    writer = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink.write)
-    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sink.write(latest_per_key(batch, ["id"], "written_at"), batch_id)
+
+    writer = images.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -86,9 +81,7 @@ def image_checks(images: DataFrame, worker: DataFrame, residence: DataFrame) ->
     """
     workers = worker.select(F.col("id").alias("_worker"), F.lit(True).alias("_worker_ok")).dropDuplicates(["_worker"])
     homes = residence.select(F.col("id").alias("_home"), F.lit(True).alias("_home_ok")).dropDuplicates(["_home"])
-    joined = images.join(workers, images["worker_id"] == workers["_worker"], "left").join(
-        homes, images["residence_id"] == homes["_home"], "left"
-    )
+    joined = join_parent(join_parent(images, workers, "worker_id", "id"), homes, "residence_id", "id")
     checks = [
         *[("not_null", c, F.col(c).isNull()) for c in CLEANING.required],
         ("paid_not_negative", "paid", ~F.coalesce(F.col("paid") >= 0, F.lit(True))),

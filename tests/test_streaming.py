@@ -16,7 +16,7 @@ from ledgerline.operators import cleaning as cleaning_ops
 from ledgerline.operators import timeclock
 from ledgerline.operators.attendance import attendance_rate, in_breach
 from ledgerline.operators.credentials import credential_match
-from ledgerline.sources.schemas import AUTHORSHIP, CLEANING
+from ledgerline.sources.schemas import CLEANING
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import attendance, authorship, cleaning, logins, shifts
 from ledgerline.streaming.common import BatchSink, run_to_end, stream_table
@@ -123,20 +123,20 @@ def test_cleaning_quarantine(spark, folder, tmp_path):
 
 def test_authorship_quarantine(spark, folder, tmp_path):
     person, post = read_table(spark, folder, "person"), read_table(spark, folder, "post")
-    accepted = BatchSink(str(tmp_path / "authorship"), AUTHORSHIP.schema)
-    quarantine = BatchSink(str(tmp_path / "quarantine"), authorship.QUARANTINE_SCHEMA)
+    sink = BatchSink(str(tmp_path / "arrivals"), authorship.ARRIVALS_SCHEMA)
     ck = str(tmp_path / "ck")
     two_rounds(
         spark, read_table(spark, folder, "authorship"), "authorship", tmp_path,
-        lambda s: authorship.start_authorship_quarantine(s, person, post, accepted, quarantine, ck),
+        lambda s: authorship.start_authorship_quarantine(s, person, post, sink, ck),
     )
     # the expected-result SQL over the person and post tables and every authorship row fed
     src = tmp_path / "src"
     for name in ("person", "post"):
         (src / f"{name}.parquet").symlink_to(f"{folder}/{name}.parquet")
-    got = quarantine.read(spark).drop("batch_id")
+    arrivals = sink.latest(spark, authorship.OUTCOME_KEY)
+    got = authorship.quarantined_rows(arrivals)
     assert rows_of(got) == duck_rows(str(src), authorship.AUTHORSHIP_STREAM_QUARANTINE_SQL, got.columns)
-    pairs = accepted.read(spark).drop("batch_id")
+    pairs = authorship.accepted_pairs(arrivals)
     assert pairs.count() == pairs.distinct().count()
 
 
@@ -167,3 +167,47 @@ def test_attendance_updates_moves_and_late_images(spark, tmp_path):
     assert seen[1] == {1: (4, 4, False)}
     assert seen[2] == {1: (3, 3, False), 2: (1, 1, False)}
     assert seen[3] == seen[2]
+
+
+def test_image_rules_by_hand(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from record_helpers import frame
+
+    day, at = dt.date(2024, 5, 1), dt.datetime(2024, 5, 1, 12)
+    images = frame(spark, "cleaning", [
+        (1, 1, 1, day, True, None, Decimal("10"), at),
+        (2, None, 1, day, True, None, Decimal("0"), at),
+        (3, 9, 1, day, False, None, Decimal("0"), at),
+        (4, 1, 9, day, None, None, Decimal("-1"), at),
+    ])
+    ids = spark.createDataFrame([(1,), (2,)], "id long")
+    got = {r.id: {tuple(v) for v in r["_violations"]} for r in cleaning.image_checks(images, ids, ids).collect()}
+    assert got == {
+        1: set(),
+        2: {("not_null", "worker_id")},
+        3: {("foreign_key", "worker_id")},
+        4: {("foreign_key", "residence_id"), ("not_null", "done"), ("paid_not_negative", "paid")},
+    }
+
+
+def test_authorship_rules_by_hand(spark):
+    person = spark.createDataFrame([(1, "A"), (2, "L")], "id long, kind string")
+    post = spark.createDataFrame([(1, True), (2, False)], "id long, shared boolean")
+    rows = spark.createDataFrame(
+        [(1, 1), (1, 1), (1, 1), (2, 1), (1, 2), (None, 1), (9, 9)], "person_id long, post_id long"
+    )
+    arrivals = authorship.row_checks(rows, person, post).groupBy(*authorship.OUTCOME_KEY).agg(
+        F.count("*").alias("arrivals")
+    )
+    assert [tuple(r) for r in authorship.accepted_pairs(arrivals).collect()] == [(1, 1)]
+    assert rows_of(authorship.quarantined_rows(arrivals)) == {
+        (1, 1, "primary_key", "person_id,post_id"): 2,
+        (2, 1, "author_not_reader", "person_id"): 1,
+        (1, 2, "post_shared", "post_id"): 1,
+        (None, 1, "not_null", "person_id"): 1,
+        (9, 9, "foreign_key", "person_id"): 1,
+        (9, 9, "foreign_key", "post_id"): 1,
+        (9, 9, "post_shared", "post_id"): 1,
+    }
