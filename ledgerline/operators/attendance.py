@@ -129,9 +129,8 @@ def attendance_rate(worker: DataFrame, jobs: DataFrame, year: int) -> DataFrame:
     """(worker_id, total, done, pct) for every worker row in ``year``.
 
     ``jobs`` are current job rows (see :func:`current_jobs`); those of unknown
-    workers are ignored.  The year is a date range, pushed to the scan.  Jobs
-    are counted per worker before the join, so a hot worker costs one partial
-    aggregate per task, not one task.
+    workers are ignored.  Jobs are counted per worker before the join, so a hot
+    worker costs one partial aggregate per task, not one task.
     """
     counted = _counts(jobs.filter(in_year("job_date", year)), ["worker_id"])
     return _with_rate(

@@ -3,6 +3,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from record_helpers import assert_matches_sql, folders, frame, rows_of
 from ledgerline.operators import attendance, cleaning
@@ -38,6 +39,26 @@ def test_rates(spark):
     assert {(r.total, r.pct) for r in later} == {(0, 0.0)}
 
 
+def test_rates_by_year(spark):
+    first = cleaning.current_jobs(visits(spark))
+    next_year = first.filter("id <= 4").withColumn("job_date", F.add_months("job_date", 12))
+    got = attendance.attendance_by_year(workers(spark, 2), first.unionByName(next_year)).collect()
+    # worker 4 is unknown here
+    assert {(r.worker_id, r.year, r.total, r.done) for r in got} == {
+        (1, 2024, 3, 2), (2, 2024, 4, 3), (1, 2025, 1, 0), (2, 2025, 2, 1),
+    }
+
+
+def test_rates_with_booked_visits(spark):
+    booked = [
+        spark.createDataFrame([(w, dt.date(year, 6, 1), False)], "worker_id long, job_date date, done boolean")
+        for w, year in ((3, 2024), (1, 2024), (1, 2025))
+    ]
+    jobs_ = cleaning.current_jobs(visits(spark))
+    got = attendance.attendance_with_schedule(workers(spark), jobs_, *booked, year=2024).collect()
+    assert {r.worker_id: (r.total, r.done) for r in got} == {1: (4, 2), 2: (4, 3), 3: (1, 0), 4: (3, 2)}
+
+
 def test_prune_uses_the_clock_year(spark):
     removed, remaining = attendance.attendance_prune(workers(spark), visits(spark), 2024)
     assert sorted(r.worker_id for r in removed.collect()) == [1, 4]
