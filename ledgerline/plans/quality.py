@@ -12,7 +12,7 @@ from ledgerline.sources.schemas import PRICE, PRICE_AMOUNT, TABLES
 from ledgerline.sources.tables import read_table
 
 
-def _tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+def checked_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     """Tables by name; 'cleaning' is taken as its current job images."""
     out = dict(zip(names, read(spark, root, *names)))
     if "cleaning" in out:
@@ -205,12 +205,12 @@ def lookup_violations(t: dict[str, DataFrame]) -> DataFrame:
 
 def not_null_report(spark: SparkSession, root: str) -> DataFrame:
     """NULLs in required columns of every record table."""
-    return not_null_violations(_tables(spark, root, *NOT_NULL_TABLES))
+    return not_null_violations(checked_tables(spark, root, *NOT_NULL_TABLES))
 
 
 def type_bounds_report(spark: SparkSession, root: str) -> DataFrame:
     """Text longer than its declared length, trailing blanks not counted."""
-    return type_bounds_violations(_tables(spark, root, *LENGTH_TABLES))
+    return type_bounds_violations(checked_tables(spark, root, *LENGTH_TABLES))
 
 
 def decimal_bounds_report(spark: SparkSession, root: str) -> DataFrame:
@@ -221,28 +221,28 @@ def decimal_bounds_report(spark: SparkSession, root: str) -> DataFrame:
 
 def primary_key_report(spark: SparkSession, root: str) -> DataFrame:
     """NULL or repeated keys."""
-    return primary_key_violations(_tables(spark, root, *KEY_TABLES))
+    return primary_key_violations(checked_tables(spark, root, *KEY_TABLES))
 
 
 def unique_report(spark: SparkSession, root: str) -> DataFrame:
     """Repeated unique values after the first arrival."""
-    return unique_violations(_tables(spark, root, *UNIQUE_TABLES))
+    return unique_violations(checked_tables(spark, root, *UNIQUE_TABLES))
 
 
 def foreign_key_report(spark: SparkSession, root: str) -> DataFrame:
     """References to no parent row."""
     names = sorted({n for ref in REFERENCES for n in (ref[0], ref[2])})
-    return foreign_key_violations(_tables(spark, root, *names))
+    return foreign_key_violations(checked_tables(spark, root, *names))
 
 
 def predicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Row rules that evaluate to false."""
-    return predicate_violations(_tables(spark, root, *PREDICATE_TABLES))
+    return predicate_violations(checked_tables(spark, root, *PREDICATE_TABLES))
 
 
 def predicate_as_written_report(spark: SparkSession, root: str) -> DataFrame:
     """The job rule as declared: done and paid >= 0, over current jobs."""
-    t = _tables(spark, root, "cleaning")
+    t = checked_tables(spark, root, "cleaning")
     return quality.check_predicate(
         t["cleaning"], TABLES["cleaning"], "done_and_paid", "paid", quality.done_and_paid()
     )
@@ -250,16 +250,11 @@ def predicate_as_written_report(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_report(spark: SparkSession, root: str) -> DataFrame:
     """Rules that look up another table."""
-    return lookup_violations(_tables(spark, root, "address", "authorship", "person", "post"))
+    return lookup_violations(checked_tables(spark, root, "address", "authorship", "person", "post"))
 
 
-def all_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Every rule's violations over all record tables (not the as-written job rule).
-
-    The tables are read once and shared by all rules, so Spark can reuse the
-    scans and the current-job computation across them.
-    """
-    t = _tables(spark, root, *ALL_TABLES)
+def all_violations(t: dict[str, DataFrame]) -> DataFrame:
+    """Every rule's violations over all record tables (not the as-written job rule)."""
     # not-null, length and row-predicate rules need only the row itself, so
     # each table is flagged for all of them in a single projection
     row_level = [
@@ -288,9 +283,14 @@ def all_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Store all violation rows and a summary of counts per table, rule and column."""
+    """Store all violation rows and a summary of counts per table, rule and column.
+
+    The current jobs, which several rules read, are computed and stored once.
+    """
     run = Run(spark, "quality_report", out_dir)
-    violations = run.write(all_violations(spark, root), "violations")
+    t = checked_tables(spark, root, *ALL_TABLES)
+    t["cleaning"] = run.write(t["cleaning"], "current_jobs")
+    violations = run.write(all_violations(t), "violations")
     summary = violations.groupBy("table_name", "rule", "column_name").agg(
         F.count(F.lit(1)).alias("violations")
     )

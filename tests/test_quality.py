@@ -111,4 +111,5 @@ def test_checks_match_sql(spark, folder, tmp_path):
 
 def test_report_counts_equal_rows(spark, sf_small, tmp_path):
     summary = jobs.quality_report_run(spark, sf_small, out_dir=str(tmp_path))
-    assert summary.agg(F.sum("violations")).first()[0] == jobs.all_violations(spark, sf_small).count()
+    tables = jobs.checked_tables(spark, sf_small, *jobs.ALL_TABLES)
+    assert summary.agg(F.sum("violations")).first()[0] == jobs.all_violations(tables).count()
