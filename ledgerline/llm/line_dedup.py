@@ -29,16 +29,17 @@ def remove_repeated_lines(
     """``docs`` with every line removed that repeats an earlier line.
 
     A line repeats another if at most one character is inserted, deleted or
-    replaced; blanks at either end do not count.  Earlier means a smaller id,
-    then a smaller line number.  Lines under ``min_chars`` characters stay: they
-    carry layout, not content.  Documents all stay, with the same columns; one
-    left without lines has an empty text, NULL texts stay NULL.  Rows equal in
-    id and text count as one document; NULL ids come first.
+    replaced; blanks at either end do not count.  Lines under ``min_chars``
+    characters only repeat equal ones, since one edit can make another word of
+    them; blank lines are layout and stay.  Earlier means a smaller id, then a
+    smaller line number.  Documents all stay, with the same columns; one left
+    without lines has an empty text, NULL texts stay NULL.  Rows equal in id and
+    text count as one document; NULL ids come first.
     """
-    lines = _lines(docs, min_chars, id_col, text_col)
+    lines = _lines(docs, id_col, text_col)
     repeated = lines.groupBy("line_id").agg(F.min("at").alias("keep"), F.max("at").alias("last"))
     repeated = repeated.filter("keep != last").select("line_id", "keep", F.lit(False).alias("near"))
-    near = _near_repeats(lines).select("line_id", F.lit(None).cast(repeated.schema["keep"].dataType), F.lit(True))
+    near = _near_repeats(lines.filter(F.length("line") >= min_chars)).select("line_id", F.lit(None).cast(repeated.schema["keep"].dataType), F.lit(True))
     drops = repeated.union(near).groupBy("line_id").agg(F.min("keep").alias("keep"), F.max("near").alias("near"))
     removed = (
         lines.select("line_id", "at")
@@ -63,8 +64,8 @@ def _doc_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(id_col, text_col)
 
 
-def _lines(docs: DataFrame, min_chars: int, id_col: str, text_col: str) -> DataFrame:
-    """Rows (line, line_id, at): the trimmed lines that count, and where they stand."""
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows (line, line_id, at): the trimmed lines that are not blank, and where they stand."""
     split = docs.select(
         F.col(id_col).alias("id"),
         _doc_key(id_col, text_col).alias("doc"),
@@ -72,7 +73,7 @@ def _lines(docs: DataFrame, min_chars: int, id_col: str, text_col: str) -> DataF
     )
     return (
         split.select(F.struct("id", "doc", "n").alias("at"), F.trim("raw").alias("line"))
-        .filter(F.length("line") >= min_chars)
+        .filter(F.col("line").rlike(r"(?U)\S"))
         .withColumn("line_id", F.xxhash64("line"))
     )
 

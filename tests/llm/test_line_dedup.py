@@ -22,10 +22,10 @@ def brute(docs, min_chars):
         kept = []
         for raw in text.split("\n"):
             line = raw.strip(" ")
-            if len(line) < min_chars or not any(distance_at_most_one(line, s) for s in seen):
+            near = len(line) >= min_chars and any(len(s) >= min_chars and distance_at_most_one(line, s) for s in seen)
+            if not line or not (line in seen or near):
                 kept.append(raw)
-            if len(line) >= min_chars:
-                seen.append(line)
+            seen.append(line)
         out[i] = "\n".join(kept)
     return out
 
@@ -62,3 +62,9 @@ def test_odd_tables(spark):
     rows = [(None, line), (4, line), (4, line), (9, f"short\n{line}!")]
     got = [tuple(r) for r in remove_repeated_lines(spark.createDataFrame(rows, schema)).collect()]
     assert sorted(got, key=str) == sorted([(None, line), (4, ""), (4, ""), (9, "short")], key=str)
+
+
+def test_short_lines_repeat_only_equal_ones(spark):
+    rows = [(1, "Read more\n\nPage 1\n\t\nx"), (2, " Read more\n\nPage 2\n\t\nx\nx"), (3, "Page 2\nnew")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "\nPage 2\n\t", 3: "new"}
