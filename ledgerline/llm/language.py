@@ -23,6 +23,8 @@ BUCKETS = 1 << 16
 EVIDENCE = 40.0
 # Pseudo-documents with which a host follows its domain, and a domain the corpus.
 SMOOTHING = 20.0
+# What every trigram counts in every language besides its occurrences.
+PSEUDO = 0.1
 
 # ASCII letters in lower case and bytes of other scripts; everything else is a blank.
 _FOLD = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256)).lower()
@@ -45,13 +47,13 @@ def identify(
     declared_col: str | None = "lang",
     host_col: str | None = "source",
     url_col: str | None = None,
-    min_share: float = 0.005,
 ) -> DataFrame:
     """One row per document: ``language``, its ``probability``, and ``text_language``.
 
-    Known languages are the declared codes that at least ``min_share`` of the
-    documents carry.  A text without letters, NULL and empty ones included, and
-    a text that no known language explains better than chance, is ``und``.
+    Known languages are all declared codes, however rare.  A text without
+    letters, NULL and empty ones included, and a text that no known language
+    explains better than chance, is ``und``.  Where a language has too little
+    other text to judge by, a text that declares it is not called chance.
     Missing declarations, hosts and addresses count as values of their own.
     ``row_key`` tells rows with equal ids apart.
     """
@@ -67,8 +69,8 @@ def identify(
         F.regexp_extract(site, r"\.([a-z]+)$", 1).alias("suffix"),
         F.col(text_col).cast("string").alias("text"),
     )
-    languages, model = train(rows, min_share)
-    scored = stored(text_evidence(rows, model), "language_evidence")
+    languages, model, sizes = train(rows)
+    scored = stored(text_evidence(rows, languages, model, sizes), "language_evidence")
     best = F.array_position("evidence", F.array_max("evidence")).cast("int") - 1
     scored = scored.withColumn("guess", best)
     n = len(languages)
@@ -80,7 +82,9 @@ def identify(
     for name in ("declared", "suffix"):
         fused = fused.join(_likelihoods(scored, name, total, n), name, "left")
         evidence.append(F.col(f"{name}_evidence"))
-    posterior = _softmax(_sum_arrays(evidence))
+    # context chooses among languages; it does not make chance of a text that one explains
+    score = F.transform(_sum_arrays(evidence), lambda s, i: F.when((i < n - 1) | (F.col("guess") == n - 1), s).otherwise(-1e9))
+    posterior = _softmax(score)
     names = F.array(*[F.lit(x) for x in languages])
     top = F.array_position("posterior", F.array_max("posterior")).cast("int")
     return fused.withColumn("posterior", posterior).select(
@@ -97,49 +101,62 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
 
 
-def train(rows: DataFrame, min_share: float) -> tuple[list[str], np.ndarray]:
-    """The known languages with ``und`` last, and log-probabilities (trigram, language).
+def train(rows: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The known languages with ``und`` last, log-probabilities (trigram, language), and trigrams per language.
 
     Every document counts for the language it declares.
     """
-    shares = rows.groupBy("declared").count()
-    total = shares.agg(F.sum("count")).first()[0] or 0
-    # at most 1 / min_share codes
-    common = shares.filter((F.col("declared") != "") & (F.col("count") >= min_share * total))
-    languages = sorted(r.declared for r in common.collect())
+    declared = rows.select("declared").distinct().filter(~F.col("declared").isin("", UNDETERMINED))
+    languages = sorted(r.declared for r in declared.collect())
     numbers = {x: i for i, x in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), BUCKETS), np.int64)
         for batch in batches:
+            counts: dict[int, np.ndarray] = {}
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
                 if name in numbers:
-                    np.add.at(counts[numbers[name]], trigrams(text), 1)
-        lang, bucket = np.nonzero(counts)
-        columns = [pa.array(lang), pa.array(bucket), pa.array(counts[lang, bucket])]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "bucket", "n"])
+                    np.add.at(counts.setdefault(numbers[name], np.zeros(BUCKETS, np.int64)), trigrams(text), 1)
+            for lang, found in counts.items():
+                bucket = np.flatnonzero(found)
+                columns = [pa.array(np.full(len(bucket), lang)), pa.array(bucket), pa.array(found[bucket])]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "bucket", "n"])
 
     counted = rows.select("declared", "text").mapInArrow(count, "lang long, bucket long, n long")
-    counts = np.full((len(languages) + 1, BUCKETS), 0.1)
+    counts = np.full((len(languages) + 1, BUCKETS), PSEUDO)
     # at most one row per language and bucket
-    for lang, bucket, n in counted.groupBy("lang", "bucket").agg(F.sum("n")).collect():
-        counts[lang, bucket] += n
+    lang, bucket, n = (c.to_numpy() for c in counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().columns)
+    counts[lang, bucket] += n
+    sizes = counts.sum(axis=1)
     # the undetermined language has all trigrams equally often
-    return [*languages, UNDETERMINED], np.log(counts / counts.sum(axis=1, keepdims=True)).T.astype(np.float32)
+    return [*languages, UNDETERMINED], np.log(counts / sizes[:, None]).T.astype(np.float32), sizes
 
 
-def text_evidence(rows: DataFrame, model: np.ndarray) -> DataFrame:
-    """``rows`` with the text replaced by its log-likelihood under every language."""
+def text_evidence(rows: DataFrame, languages: list[str], model: np.ndarray, sizes: np.ndarray) -> DataFrame:
+    """``rows`` with the text replaced by its log-likelihood under every language.
+
+    A text is no evidence for itself: its own trigrams are taken out of the
+    language it declares, so a wrong code on a few documents makes no language.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(model)
+    numbers = {x: i for i, x in enumerate(languages[:-1])}
+    smoothing = PSEUDO * BUCKETS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in batches:
             evidence, letters = [], []
-            for text in batch.column(batch.num_columns - 1).cast(pa.binary()).to_pylist():
+            declared = batch.column(batch.schema.get_field_index("declared")).to_pylist()
+            for name, text in zip(declared, batch.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()):
                 found = trigrams(text)
-                total = np.zeros(shared.value.shape[1])
-                for start in range(0, len(found), 1 << 20):
-                    total += shared.value[found[start : start + (1 << 20)]].sum(axis=0, dtype=np.float64)
+                seen, times = np.unique(found, return_counts=True)
+                total = times @ model[seen]
+                own = numbers.get(name)
+                if own is not None and len(found):
+                    others = sizes[own] - len(found)
+                    left = np.exp(model[seen, own].astype(np.float64)) * sizes[own] - times
+                    total[own] = times @ np.log(np.maximum(left, PSEUDO) / others)
+                    if others < 2 * smoothing:
+                        total[own] = max(total[own], total[-1])
                 evidence.append((total / max(1, len(found)) * min(EVIDENCE, len(found))).tolist())
                 letters.append(len(found) > 0)
             columns = [*batch.columns[:-1], pa.array(evidence, pa.list_(pa.float64())), pa.array(letters, pa.bool_())]
@@ -151,9 +168,10 @@ def text_evidence(rows: DataFrame, model: np.ndarray) -> DataFrame:
 
 def _counts(scored: DataFrame, by: list[str], n: int) -> DataFrame:
     """Documents per group whose text speaks for each language, as an array."""
-    heard = F.col("letters").cast("int")
-    counts = [F.coalesce(F.sum(F.when(F.col("guess") == i, heard).otherwise(0)), F.lit(0)) for i in range(n)]
-    return scored.groupBy(*by).agg(F.array(*counts).alias("counts"))
+    heard = scored.groupBy(*by, "guess").agg(F.sum(F.col("letters").cast("long")).alias("heard"))
+    counts = F.map_from_entries(F.collect_list(F.struct("guess", "heard")))
+    listed = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(F.try_element_at("found", i), F.lit(0)))
+    return heard.groupBy(*by).agg(counts.alias("found")).select(*by, listed.alias("counts"))
 
 
 def _host_priors(scored: DataFrame, overall: list[float], n: int) -> DataFrame:

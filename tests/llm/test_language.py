@@ -45,6 +45,20 @@ def test_texts_without_a_known_language_go(spark):
     assert {r.doc_id for r in left.collect()} == {r[0] for r in rows}
 
 
+def test_rare_languages_are_named_and_kept(spark):
+    rng = random.Random(10)
+    rows = corpus(rng, 900)
+    made = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
+    rare = [(2000 + i, made("αβγδε"), "el", "hostaa", None, "el") for i in range(3)]
+    # one text alone in its language, one that only an undeclared text shares, and a wrong code
+    rare += [(2010, made("pqrst"), "dd", "hostbb", None, "dd"), (2011, made("αβγδε"), None, "hostcc", None, "el")]
+    rare += [(2012, text(rng, "aa"), "zz", "hostaa", None, "aa")]
+    frame = spark.createDataFrame(rows + rare, SCHEMA)
+    got = {r.doc_id: r.language for r in identify(frame).collect()}
+    assert {r[0]: got[r[0]] for r in rare} == {r[0]: r[5] for r in rare}
+    assert keep_identified(frame).count() == len(rows + rare)
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert identify(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = corpus(random.Random(9))
