@@ -4,12 +4,12 @@ The benchmark becomes a BM25 inverted index, and every training passage is a
 query against it.  Weights are scaled so that an item's own text scores 1;
 retrieval returns all items at or above a threshold and, as in block-max WAND,
 only visits blocks of postings whose maxima can add up to it.  What is
-retrieved must then contain the item's question and its answer.
+retrieved must then contain the item: its question and its answer where both are
+given, else the text as a whole.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,7 +25,6 @@ POSTING_BLOCK = 16
 INDEX_BYTES = 32 * 2**20
 LEAK_SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 # ASCII letters in lower case, digits and the bytes of other scripts as they are, the rest as blanks
 _FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
@@ -118,7 +117,7 @@ def build_indexes(benchmark: DataFrame, id_col: str, text_col: str, answer_col:
     """Indexes over all items, each holding at most about ``INDEX_BYTES`` of text.
 
     Term statistics cover the whole benchmark, whatever the number of indexes.
-    Without an answer column an item's last sentence is taken as its answer.
+    An item without an answer is compared as a whole, as one question.
     """
     answer = F.col(answer_col).cast("string") if answer_col else F.lit(None).cast("string")
     texts = benchmark.select(
@@ -129,11 +128,7 @@ def build_indexes(benchmark: DataFrame, id_col: str, text_col: str, answer_col:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                question, reply = row["text"] or "", row["answer"]
-                if reply is None:
-                    *rest, last = _SENTENCE_END.split(question.strip())
-                    question, reply = (" ".join(rest), last) if rest else (last, "")
-                parts = words_of(question), words_of(reply)
+                parts = words_of(row["text"]), words_of(row["answer"])
                 if any(parts):
                     counts = Counter(parts[0] + parts[1])
                     rows.append((row["item_id"], *parts, list(counts), list(counts.values())))
@@ -189,7 +184,7 @@ def find_leaks(
 
     ``score`` is the BM25 weight of the shared terms, 1 for a whole item;
     the overlaps are the shares of the question's and the answer's word runs
-    found in the passage.  NULL and empty texts contain nothing; repeated
+    found in the passage, 1 for an answer that is not given.  NULL and empty texts contain nothing; repeated
     documents are each reported; an empty benchmark gives no rows.
     """
     spark = docs.sparkSession

@@ -48,6 +48,21 @@ def test_planted_items_are_found_and_clean_documents_stay(spark):
     assert {r.doc_id for r in left.collect()} == docs.keys() - {i for i, _ in got}
 
 
+def test_a_changed_word_in_a_short_last_sentence_hides_nothing(spark):
+    rng = random.Random(3)
+    question, answer = sentence(rng, 40), sentence(rng, 6)
+    words = answer.split()
+    words[3] = "changed"
+    rows = [(1, f"{question} {' '.join(words)}", "z"), (2, question, "z"), (3, answer, "z")]
+    frame = spark.createDataFrame(rows, DOCS)
+    whole = spark.createDataFrame([(5, f"{question} {answer}")], "item_id long, text string")
+    assert {r.doc_id for r in find_leaks(frame, whole).collect()} == {1, 2}
+    assert {r.doc_id for r in remove_leaking(frame, whole).collect()} == {3}
+    # where the answer is given, it must be found on its own
+    parts = spark.createDataFrame([(5, question, answer)], "item_id long, text string, answer string")
+    assert find_leaks(frame, parts, answer_col="answer").collect() == []
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     one = spark.createDataFrame([(1, "some text of a few words", "z")], DOCS)
