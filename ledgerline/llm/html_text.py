@@ -33,20 +33,24 @@ INLINE = set(
     "span strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, and words in class, id or role, that mark regions without article text.
-OUTSIDE_TAGS = set("head nav footer aside form button select menu dialog".split())
+# Elements, and names in class, id or role, that mark regions without article text.
+OUTSIDE_TAGS = set("head nav footer aside button select menu dialog".split())
 OUTSIDE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu "
     "modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# Words that may stand beside those in a name; "has-sidebar" says nothing about the element itself.
+PLAIN_NAMES = set("area bar block box container inner item links list section site slot wrap wrapper".split())
 MAIN_TAGS = {"article", "main"}
+# Regions that an article in them ends (a form or a named box can hold a whole page), and those it does not.
+LOOSE, FIRM = 1, 2
 
 
 class Node:
-    """An element; neighbouring siblings with the same label share one node."""
+    """An element; neighbouring siblings with the same label and marks share one node."""
 
-    def __init__(self, label: str, number: int, outside: bool, main: bool):
+    def __init__(self, label: str, number: int, outside: int, main: bool):
         self.label, self.number, self.outside, self.main = label, number, outside, main
         self.children: list[Node] = []
 
@@ -57,7 +61,7 @@ class Node:
 
 def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The tree of a page, and its blocks of text in page order."""
-    root = Node("", 0, False, False)
+    root = Node("", 0, 0, False)
     stack, blocks, parts, nodes = [("", root)], [], [], 1
 
     def close_block() -> None:
@@ -89,13 +93,13 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
         if tag in VOID:
             continue
         parent = stack[-1][1]
-        names = [name for found in _NAMES.findall(match[4]) for name in re.split(r"[\W\d_]+", "".join(found).lower()) if name]
-        label = ".".join([tag, *names[:1]])
-        if parent.children and parent.children[-1].label == label:
-            node = parent.children[-1]
+        names = [re.findall(r"[^\W\d_]+", name) for found in _NAMES.findall(match[4]) for name in "".join(found).lower().split()]
+        label = ".".join([tag, *[word for name in names for word in name][:1]])
+        outside, main = _marks(tag, names, parent)
+        last = parent.children[-1] if parent.children else None
+        if last and (last.label, last.outside, last.main) == (label, outside, main):
+            node = last
         else:
-            main = parent.main or tag in MAIN_TAGS or "main" in names
-            outside = parent.outside or tag in OUTSIDE_TAGS or not OUTSIDE_NAMES.isdisjoint(names) or tag == "header" and not main
             node = Node(label, nodes, outside, main)
             parent.children.append(node)
             nodes += 1
@@ -105,6 +109,16 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
     return root, blocks
 
 
+def _marks(tag: str, names: list[list[str]], parent: Node) -> tuple[int, bool]:
+    """Whether an element is outside the article text, and whether it is in a main part."""
+    named = any(not OUTSIDE_NAMES.isdisjoint(name) and OUTSIDE_NAMES.union(PLAIN_NAMES).issuperset(name) for name in names)
+    opens = tag in MAIN_TAGS or any("main" in name and {"main", "content"}.issuperset(name) for name in names)
+    main = parent.main or opens and not named
+    own = FIRM if tag in OUTSIDE_TAGS else LOOSE if named or tag == "form" or tag == "header" and not main else 0
+    ended = tag in MAIN_TAGS and parent.outside == LOOSE and not parent.main
+    return max(own, 0 if ended else parent.outside), main
+
+
 def read_shape(shape: str) -> tuple[str, int, list]:
     """A shape's tree as (label, number, children), numbered as ``parse`` does not need to be."""
     root: tuple[str, int, list] = ("", 0, [])
