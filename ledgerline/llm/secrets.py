@@ -24,10 +24,13 @@ HEX = "[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "random")
 # Strings long enough to be a key, with a digit among their letters.
 CANDIDATE = "(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
-# Inferred encodings: pattern, alphabet.
+# Inferred encodings: pattern, alphabet.  Strings in one case are read without
+# separators; what then has under 16 symbols, such as a ruled line, is no key.
 ENCODINGS = {
-    "hex": ("^(?:[0-9a-f]+|[0-9A-F]+)$", "0123456789ABCDEF"),
-    "base32": ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    "hex": ("^(?:[0-9a-f]{16,}|[0-9A-F]{16,})$", "0123456789ABCDEF"),
+    "base32": ("^[A-Z2-7]{16,}$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    "lower36": ("^[0-9a-z]{16,}$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    "upper36": ("^[0-9A-Z]{16,}$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     "base64": (
         "^(?=.*[A-Z])(?=.*[a-z]).+$",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
@@ -77,7 +80,7 @@ def find_secrets(docs: DataFrame, false_discovery: float = 0.05) -> DataFrame:
     outside = F.filter(
         "random", lambda m: ~F.exists("base", lambda b: (b["start"] <= m["start"]) & (m["end"] <= b["end"]))
     )
-    tested = F.filter(F.transform(outside, _tested), lambda m: m["band"].isNotNull())
+    tested = F.transform(F.filter(F.transform(outside, _encoded), lambda m: m["as"].isNotNull()), _tested)
     rows = stored(rows.select("doc_id", "base", tested.alias("tested")), "secret_candidates")
     limits = _ordinary_limits(rows.select(F.explode("tested").alias("t")).select("t.*"), false_discovery)
     random = F.filter("tested", lambda m: m["p"] > F.coalesce(F.element_at(limits, m["band"]), F.lit(0.0)))
@@ -90,23 +93,29 @@ def _placed(kind: int) -> Callable[[Column], Column]:
     return lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end"))
 
 
-def _tested(match: Column) -> Column:
-    """(start, end, band, p) of a match; the band is NULL without an encoding."""
-    value = F.translate(match["found"], "-_", "+/")
-    band, p = F.lit(None).cast("string"), F.lit(None).cast("double")
+def _encoded(match: Column) -> Column:
+    """(start, end, value, as) of a match: its symbols, and their encoding and alphabet or NULL."""
+    mixed = match["found"].rlike("[A-Z]") & match["found"].rlike("[a-z]")
+    value = F.when(mixed, F.translate(match["found"], "-_", "+/")).otherwise(F.translate(match["found"], "+/_-", ""))
+    found = F.lit(None).cast("struct<encoding:string,alphabet:string>")
     for name, (pattern, alphabet) in reversed(ENCODINGS.items()):
-        fits = value.rlike(pattern)
-        symbols = F.upper(value) if name == "hex" else value
-        band = F.when(fits, F.concat(F.lit(name), F.floor(F.log2(F.length(value))).cast("string"))).otherwise(band)
-        p = F.when(fits, randomness(symbols, alphabet)).otherwise(p)
-    return F.struct(match["start"].alias("start"), match["end"].alias("end"), band.alias("band"), p.alias("p"))
+        found = F.when(value.rlike(pattern), F.struct(F.lit(name).alias("encoding"), F.lit(alphabet).alias("alphabet"))).otherwise(found)
+    return F.struct(match["start"].alias("start"), match["end"].alias("end"), value.alias("value"), found.alias("as"))
+
+
+def _tested(match: Column) -> Column:
+    """(start, end, band, p) of a match with its encoding."""
+    encoding, alphabet = match["as"]["encoding"], match["as"]["alphabet"]
+    symbols = F.when(encoding == "hex", F.upper(match["value"])).otherwise(match["value"])
+    band = F.concat(encoding, F.lit("-"), F.floor(F.log2(F.length(symbols))).cast("string"))
+    return F.struct(match["start"].alias("start"), match["end"].alias("end"), band.alias("band"), randomness(symbols, alphabet).alias("p"))
 
 
-def randomness(value: Column, alphabet: str) -> Column:
+def randomness(value: Column, alphabet: Column) -> Column:
     """Probability that random symbols of ``alphabet`` look as regular as ``value``."""
-    k, n = float(len(alphabet)), F.length(value).cast("double")
+    k, n = F.length(alphabet).cast("double"), F.length(value).cast("double")
     symbols = F.split(value, "")
-    codes = F.transform(symbols, lambda c: F.position(c, F.lit(alphabet)) - F.lit(1.0))
+    codes = F.transform(symbols, lambda c: F.position(c, alphabet) - F.lit(1.0))
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
     # chi-squared of the symbol counts, against its exact mean and variance
     squares = total(F.transform(F.array_distinct(symbols), lambda c: F.pow(n - F.length(F.replace(value, c, F.lit(""))), F.lit(2.0))))

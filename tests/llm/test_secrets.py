@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import uuid
 
 from ledgerline.llm.secrets import secret_report
 
@@ -50,6 +51,23 @@ def test_base_spans_and_random_strings(spark, tmp_path):
     assert hit >= 0.9 * len(keys)
 
 
+def test_random_keys_in_one_case(spark, tmp_path):
+    rng = random.Random(14)
+    lower, upper = "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    keys = {}
+    for i in range(90):
+        keys[i] = "".join(rng.choices((lower, upper)[i % 2], k=40)) if i % 3 else str(uuid.UUID(int=rng.getrandbits(128)))
+    # ordinary strings of the same letters, and a ruled line
+    plain = ["the-annual-report-of-the-committee-on-the-state-of-the-streets-in-2023-and-the-rest-of-the-street-trees", "-" * 40 + "1"]
+    rows = [(i, f"see {key} there") for i, key in keys.items()] + [(100 + i, plain[i % 2]) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.spans for r in secret_report(spark, str(tmp_path)).collect()}
+    for kind in range(3):
+        found = [got[i] == f"random:4:{4 + len(key)}" for i, key in keys.items() if i % 3 == kind]
+        assert sum(found) >= 0.9 * len(found)
+    assert not any(got[i] for i in range(100, 140))
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert secret_report(spark, str(tmp_path)).collect() == []
