@@ -21,9 +21,11 @@ from ledgerline.llm.staging import read_table, stored
 
 # A sentence ends at its mark or at a line break.
 _SENTENCE = re.compile(rb"[^.!?\n]*(?:[.!?]+|\n|$)")
-# Sentences over this many words are cut where a word's hash says so, which
-# happens at the same words in every copy.
-LONG_SENTENCE = 16
+# Sentences over this many words are cut after each word whose hash is the least
+# among ``NEIGHBOURS`` words on either side: at the same words in every copy, and
+# often enough that a passage of 51 words holds three whole pieces.
+LONG_SENTENCE = 10
+NEIGHBOURS = 3
 
 
 def sentences(text: bytes) -> list[tuple[int, int, int, int]]:
@@ -40,9 +42,11 @@ def sentences(text: bytes) -> list[tuple[int, int, int, int]]:
                 found.append((start, end, len(words), xxhash.xxh64_intdigest(b" ".join(words))))
             continue
         part, at = [], start
-        for word in re.finditer(rb"\S+", text[start:end]):
+        marks = [xxhash.xxh32_intdigest(word) for word in words]
+        for n, word in enumerate(re.finditer(rb"\S+", text[start:end])):
             part.append(word[0].lower())
-            if word.end() == end - start or xxhash.xxh32_intdigest(part[-1]) % 8 == 0:
+            inner = NEIGHBOURS <= n < len(words) - NEIGHBOURS
+            if word.end() == end - start or inner and marks[n] == min(marks[n - NEIGHBOURS : n + NEIGHBOURS + 1]):
                 stop = start + word.end()
                 found.append((at, stop, len(part), xxhash.xxh64_intdigest(b" ".join(part))))
                 part, at = [], stop

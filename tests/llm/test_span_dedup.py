@@ -48,3 +48,16 @@ def test_repeats_in_one_document_and_shared_ids(spark):
     assert sorted(r.text for r in got if r.doc_id == 5) == ["", ""]
     assert [r.text for r in got if r.doc_id == 1] == [text]
     assert remove_repeated_spans(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_passages_of_51_words_that_begin_and_end_inside_sentences(spark):
+    rng = random.Random(15)
+    words = lambda n: " ".join(f"w{rng.randrange(50000)}" for _ in range(n))
+    rows = []
+    for i in range(200):
+        source = " ".join(words(rng.randrange(8, 30)) + "." for _ in range(8)).split()
+        at = rng.randrange(len(source) - 51)
+        rows.append((i, " ".join(source), 0, ""))
+        rows.append((1000 + i, f"{words(9)} {' '.join(source[at : at + 51])} {words(9)}.", 0, ""))
+    got = remove_repeated_spans(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in got if r.removed_sentences} == {1000 + i for i in range(200)}
