@@ -298,8 +298,10 @@ def score_toxicity(
     spark = docs.sparkSession
     marked = labels.filter(F.col("toxic").isin(0, 1) & ~held_out("doc_id"))
     marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # chosen by id first, so that no other texts are moved; at most sample_rows ids
+    chosen = F.broadcast(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     texts = docs.select("doc_id", F.col("text").cast("string")).filter(F.length("text") <= sample_chars)
-    sample = texts.join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_rows)
+    sample = texts.join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_rows)
     # the sample is bounded, so one task can learn from it
     learned = sample.select("text", "toxic").coalesce(1).mapInArrow(_fit, "name string, value binary").collect()
     shapes = {name: value.shape for name, value in new_network().items()}
