@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import ts_literal
-from ledgerline.operators import quality, timeclock
+from ledgerline.operators import quality, timeclock, timesheet
 from ledgerline.operators.loading import all_or_nothing
 from ledgerline.operators.tables import append_rows, apply_defaults, shift_defaults, update_where
 from ledgerline.plans.common import Run, read
@@ -85,6 +85,23 @@ def shift_overlap_report(spark: SparkSession, root: str) -> DataFrame:
     return timeclock.shift_overlaps(employee, shift)
 
 
+def timesheet_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Store the daily timesheet of every employee, and the shifts that do not count with the reason."""
+    employee, shift = read(spark, root, "employee", "shift")
+    run = Run(spark, "timesheet", out_dir)
+    checked = timesheet.check_shifts(employee, shift)
+    run.write(timeclock.distinct_shifts(checked.filter(F.col("reason").isNotNull())), "shifts_set_aside")
+    pieces = timesheet.worked_pieces(checked.filter(F.col("reason").isNull()))
+    return run.write(timesheet.daily_timesheet(pieces), "timesheet")
+
+
+def staffing_peaks_report(spark: SparkSession, root: str) -> DataFrame:
+    """The greatest number of employees at work at once, for every day."""
+    employee, shift = read(spark, root, "employee", "shift")
+    checked = timesheet.check_shifts(employee, shift)
+    return timesheet.staffing_peaks(timesheet.worked_pieces(checked.filter(F.col("reason").isNull())))
+
+
 def shift_backfill_run(
     spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, hours: int = 8,
     out_dir: str | None = None,
