@@ -98,6 +98,11 @@ def post_author_list_report(spark: SparkSession, root: str) -> DataFrame:
     return blog.post_author_list(post, blog.authorship_valid(authorship, person, post), person)
 
 
+def coauthor_pairs_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of authors with posts in common, and how many."""
+    return blog.coauthor_pairs(authorship_valid_report(spark, root))
+
+
 def password_digest_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Store the person table with an MD5 digest and without the plain password."""
     (person,) = read(spark, root, "person")

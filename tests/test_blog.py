@@ -212,3 +212,18 @@ def test_lockout_windows(spark):
 @pytest.mark.parametrize("folder", folders())
 def test_lockout_matches_sql(spark, folder):
     assert_matches_sql(jobs.login_lockout_report(spark, folder), folder, credentials.LOGIN_LOCKOUT_SQL)
+
+
+def test_coauthor_pairs_of_a_crowded_post(spark):
+    # post 1 has 60 authors, dealt into blocks of 7; post 2 shares three of them
+    rows = [(p, 1) for p in range(60)] + [(5, 2), (9, 2), (59, 2), (3, 3)]
+    pairs = blog.coauthor_pairs(spark.createDataFrame(rows, "person_id long, post_id long"), block=7)
+    got = {(r.person_id, r.coauthor_id): r.posts for r in pairs.collect()}
+    assert len(got) == pairs.count() == 60 * 59 // 2
+    assert {pair for pair, posts in got.items() if posts == 2} == {(5, 9), (5, 59), (9, 59)}
+    assert sum(got.values()) == 60 * 59 // 2 + 3
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_coauthor_pairs_match_sql(spark, folder):
+    assert_matches_sql(jobs.coauthor_pairs_report(spark, folder), folder, blog.COAUTHOR_PAIRS_SQL)
