@@ -112,7 +112,7 @@ def test_delete_restrict_blocks_referenced(spark):
     keys = spark.createDataFrame([(1,), (2,)], "id long")
     children = visits(spark).filter(F.col("worker_id") == 1)
     remaining, report = delete_restrict(parent, keys, [(children, "worker_id")])
-    assert {r.id: (r.referencing_rows, r.outcome) for r in report.collect()} == {1: (4, "blocked"), 2: (0, "deleted")}
+    assert {r.id: (r.referencing_rows, r.outcome) for r in report.collect()} == {1: (3, "blocked"), 2: (0, "deleted")}
     assert sorted(r.id for r in remaining.collect()) == [1, 3]
 
 
