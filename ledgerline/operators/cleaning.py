@@ -84,3 +84,22 @@ def change_feed(cleaning: DataFrame) -> DataFrame:
             *[F.col(f"_c.image.{c}").alias(c) for c in IMAGE_FIELDS],
         )
     )
+
+
+def revenue(visits: DataFrame, residence: DataFrame) -> DataFrame:
+    """Visits, different workers and payments per (month, city, district), (month, city), month and overall.
+
+    NULLs mark the columns a subtotal spans.  Visits are added up per worker
+    first, so the four levels share one small input.
+    """
+    homes = residence.select(F.col("id").alias("residence_id"), "city", "district").dropDuplicates(["residence_id"])
+    by_worker = (
+        visits.join(homes, "residence_id")
+        .groupBy(F.trunc("job_date", "month").alias("month"), "city", "district", "worker_id")
+        .agg(F.count(F.lit(1)).alias("visits"), F.sum("paid").alias("paid"))
+    )
+    return by_worker.rollup("month", "city", "district").agg(
+        F.sum("visits").alias("visits"),
+        F.count_distinct("worker_id").alias("workers"),
+        F.sum("paid").cast("decimal(20,2)").alias("paid"),
+    )

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
@@ -25,6 +25,7 @@ from ledgerline.functions import (
     month_lengths,
     monthly_visit,
 )
+from ledgerline.functions.spans import day_number, day_of
 from ledgerline.sources.schemas import FORTNIGHTLY, MONTHLY, PERIODS
 
 VISIT_COLUMNS = ("request_id", "occurrence", "worker_id", "residence_id", "job_date", "done", "paid")
@@ -123,3 +124,77 @@ def schedule_until(requests: DataFrame, as_of: str | _dt.date) -> DataFrame:
     bound = F.when(F.col("period") == FORTNIGHTLY, fortnights).otherwise(months)
     visits = _visits(live, bound, as_of)
     return _as_visits(visits.filter(F.col("job_date") <= F.col("until")))
+
+
+def double_bookings(jobs: DataFrame, visits: DataFrame) -> DataFrame:
+    """Days on which a worker has several jobs, new ``visits`` among them.
+
+    Returns worker_id, job_date, jobs (visits included) and new_visits.
+    """
+    def days(rows: DataFrame, new: int) -> DataFrame:
+        return rows.select("worker_id", "job_date", F.lit(new).alias("_new"))
+
+    return (
+        days(jobs, 0).unionByName(days(visits, 1))
+        .groupBy("worker_id", "job_date")
+        .agg(F.count(F.lit(1)).alias("jobs"), F.sum("_new").alias("new_visits"))
+        .filter((F.col("jobs") > 1) & (F.col("new_visits") > 0))
+    )
+
+
+LAST_DAY = "9999-12-31"
+
+
+def free_days(visits: DataFrame, taken: DataFrame) -> DataFrame:
+    """Visits moved to days on which their worker has no other job.
+
+    ``visits`` has id, worker_id and job_date, ``taken`` has worker_id and
+    job_date.  In order of (job_date, id), each visit gets its worker's first
+    day, from its own date on, that is neither taken nor given to an earlier
+    visit.  Adds ``wanted_date``, the visit's own date; ``job_date`` becomes the
+    day it gets, NULL where none is left up to 9999-12-31.
+
+    A worker's free days are numbered.  The i-th visit gets free day
+    i + max(first free day of visit j - j) over the visits j up to it, which
+    depends on j's date alone.  So the ordered steps work on one row per worker
+    and day, and the visits themselves are only ranked within their day.
+    """
+    number = day_number(F.col("job_date")).alias("day")
+    wanted = visits.groupBy("worker_id", number).agg(F.count(F.lit(1)).alias("visits"))
+    busy = taken.select("worker_id", number).distinct().withColumn("busy", F.lit(1))
+    before = Window.partitionBy("worker_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("worker_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = (
+        wanted.unionByName(busy, allowMissingColumns=True)
+        .groupBy("worker_id", "day")
+        .agg(F.sum("visits").alias("visits"), F.sum("busy").alias("busy"))
+        # number of the first free day from this one on, and of visits before
+        .withColumn("free", F.col("day") - F.coalesce(F.sum("busy").over(before), F.lit(0)))
+        .withColumn("earlier", F.coalesce(F.sum("visits").over(before), F.lit(0)))
+        .withColumn("pushed", F.max(F.when(F.col("visits") > 0, F.col("free") - F.col("earlier"))).over(so_far))
+    )
+    in_day = Window.partitionBy("worker_id", "job_date").orderBy("id")
+    starts = days.filter("visits > 0").select(
+        "worker_id", day_of(F.col("day")).alias("job_date"), (F.col("earlier") + F.col("pushed")).alias("_start")
+    )
+    placed = (
+        visits.withColumn("_rank", F.row_number().over(in_day) - 1)
+        .join(starts, ["worker_id", "job_date"])
+        .withColumn("_slot", F.col("_start") + F.col("_rank"))
+    )
+    # free day n lies n days, plus the busy days that come before it, after the first day of all
+    last = day_number(F.lit(LAST_DAY).cast("date"))
+    slots = placed.filter(F.col("_slot") <= last).select("worker_id", F.col("_slot").alias("free"), F.lit(0).alias("busy"))
+    upto = Window.partitionBy("worker_id").orderBy("free").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (
+        slots.unionByName(days.filter("busy > 0").select("worker_id", "free", F.lit(1).alias("busy")))
+        .withColumn("day", F.col("free") + F.sum("busy").over(upto))
+        .filter((F.col("busy") == 0) & (F.col("day") <= last))
+        .select("worker_id", F.col("free").alias("_slot"), day_of(F.col("day")).alias("_given"))
+    )
+    return (
+        placed.join(found, ["worker_id", "_slot"], "left")
+        .withColumnRenamed("job_date", "wanted_date")
+        .withColumnRenamed("_given", "job_date")
+        .drop("_rank", "_start", "_slot")
+    )

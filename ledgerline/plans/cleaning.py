@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import ts_literal
 from ledgerline.operators import attendance, scheduling
-from ledgerline.operators.cleaning import change_feed, current_jobs
+from ledgerline.operators.cleaning import change_feed, current_jobs, revenue
 from ledgerline.operators.loading import (
     accepted_rows,
     check_rows,
@@ -67,6 +67,22 @@ SELECT (SELECT max(id) FROM cleaning) + row_number() OVER (ORDER BY request_id,
 FROM v
 """
 
+SCHEDULE_DOUBLE_BOOKING_SQL = f"""
+WITH jobs AS (
+  SELECT worker_id, job_date, 0 AS new FROM {_CURRENT} c
+  UNION ALL SELECT worker_id, job_date, 1 FROM ({SCHEDULE_RUN_SQL}) v WHERE accepted
+)
+SELECT worker_id, job_date, count(*) AS jobs, CAST(sum(new) AS BIGINT) AS new_visits
+FROM jobs GROUP BY worker_id, job_date HAVING count(*) > 1 AND sum(new) > 0
+"""
+
+REVENUE_SQL = f"""
+SELECT CAST(date_trunc('month', c.job_date) AS DATE) AS month, r.city, r.district, count(*) AS visits,
+       count(DISTINCT c.worker_id) AS workers, CAST(sum(c.paid) AS DECIMAL(20, 2)) AS paid
+FROM {_CURRENT} c JOIN residence r ON r.id = c.residence_id WHERE c.done
+GROUP BY ROLLUP (month, r.city, r.district)
+"""
+
 DELETE_RESTRICT_SQL = f"""
 WITH pruned AS ({attendance.ATTENDANCE_PRUNE_2024_SQL}),
 refs AS (SELECT worker_id, count(*) AS n FROM {_CURRENT} c GROUP BY worker_id)
@@ -428,3 +444,39 @@ def schedule_run(
     return checked.select(
         "id", "request_id", "occurrence", "worker_id", "residence_id", "job_date", "accepted"
     )
+
+
+def schedule_double_booking_report(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_SCHEDULE_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Days on which the accepted visits leave a worker with more than one job."""
+    visits = schedule_run(spark, root, as_of, out_dir).filter("accepted")
+    return scheduling.double_bookings(read_current_jobs(spark, root), visits)
+
+
+def visit_slots_run(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_SCHEDULE_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Book the accepted visits on days their workers have free, and store the next job table."""
+    visits = schedule_run(spark, root, as_of, out_dir).filter("accepted").drop("accepted")
+    current = read_current_jobs(spark, root)
+    run = Run(spark, "visit_slots", out_dir)
+    booked = run.write(
+        scheduling.free_days(visits, current).select(
+            "id", "request_id", "occurrence", "worker_id", "residence_id", "wanted_date", "job_date"
+        ),
+        "visits",
+    )
+    new = booked.filter(F.col("job_date").isNotNull()).select(
+        "id", "worker_id", "residence_id", "job_date", F.lit(False).alias("done"),
+        F.lit(None).cast("string").alias("feedback"), F.lit(0).cast("decimal(10,2)").alias("paid"),
+        ts_literal(f"{as_of} 00:00:00").alias("written_at"),
+    )
+    run.write(current.unionByName(new), "cleaning")
+    return booked
+
+
+def revenue_report(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, workers and payments by month, city and district, with subtotals."""
+    (residence,) = read(spark, root, "residence")
+    return revenue(read_current_jobs(spark, root).filter("done"), residence)
