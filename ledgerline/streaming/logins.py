@@ -1,16 +1,25 @@
-"""Credential matching as the sign-in attempt log arrives."""
+"""Credential matching and sign-in sessions as the attempt log arrives."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.operators.credentials import credential_match
+from ledgerline.operators.credentials import credential_match, decided_attempts, join_sessions, session_parts
 from ledgerline.plans.common import Run
 from ledgerline.sources.tables import read_table
-from ledgerline.streaming.common import run_to_end, stream_table
+from ledgerline.streaming.common import BatchSink, run_to_end, stream_table
 
 MATCH_SCHEMA = "attempt_id long, person_id long, name string, kind string"
+PARTS_SCHEMA = T.StructType([
+    T.StructField("email", T.StringType()),
+    T.StructField("stretch", T.LongType()),
+    T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("ended_at", T.TimestampNTZType()),
+    T.StructField("attempts", T.LongType()),
+    T.StructField("successes", T.LongType()),
+])
 
 
 def start_credential_match(
@@ -51,3 +60,40 @@ def credential_match_stream_run(
     )
     run_to_end(query)
     return spark.read.schema(MATCH_SCHEMA).parquet(run.path("matches"))
+
+
+def start_login_sessions(
+    attempts: DataFrame,
+    person: DataFrame,
+    sink: BatchSink,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the attempts per email and hour current as the log arrives in any order.
+
+    Each attempt counts once however often it is delivered.  There is no
+    lateness cutoff: a late attempt changes its hour, and with it whatever
+    sessions that hour lengthens or joins (see :func:`login_sessions`).
+    """
+    parts = session_parts(decided_attempts(attempts.dropDuplicates(["attempt_id"]), person))
+    writer = (
+        parts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(sink.write)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def login_sessions(spark: SparkSession, sink: BatchSink) -> DataFrame:
+    """The current sessions of every email the stream has seen."""
+    return join_sessions(sink.latest(spark, ["email", "stretch"]))
+
+
+def login_sessions_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the attempt log of ``root`` to the end and store its sessions."""
+    run = Run(spark, "login_sessions", out_dir)
+    sink = BatchSink(run.path("parts"), PARTS_SCHEMA)
+    person = read_table(spark, root, "person")
+    run_to_end(start_login_sessions(stream_table(spark, root, "login_attempt"), person, sink, run.path("checkpoint")))
+    return run.write(login_sessions(spark, sink), "sessions")
