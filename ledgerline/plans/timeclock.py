@@ -125,7 +125,7 @@ def clock_in_run(
     run = Run(batch.sparkSession, "clock_in", out_dir)
     new = apply_defaults(numbered, SHIFT, shift_defaults(as_of)).select(*SHIFT.columns)
     new = run.write(new, "new_shifts")
-    run.write(shift.unionByName(new), "shift")
+    run.write(timeclock.distinct_shifts(shift).unionByName(new), "shift")
     return new
 
 

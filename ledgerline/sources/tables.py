@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +19,11 @@ def read_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a Parquet table and conform it to ``spec``'s declared schema.
 
     Columns are matched by name, not position, and cast to the declared type.
-    A declared column missing from any of the table's files is an error rather
-    than a column of NULLs.
+    A declared column that the table lacks is an error rather than a column of
+    NULLs.  Spark takes a table's columns from one of its files;
+    :func:`check_files` looks at each.
     """
     df = spark.read.parquet(path)
-    files = df.inputFiles()
-    if len(files) > 1:
-        _check_files(spark, files, path, spec)
     present = {name.lower(): name for name in df.columns}
     _refuse_missing(spec, path, present)
     return df.select(
@@ -44,22 +40,21 @@ def _refuse_missing(spec: TableSpec, path: str, present: Iterable[str]) -> None:
         raise ValueError(f"{spec.name}: declared columns missing from {path}: {missing}")
 
 
-def _check_files(spark: SparkSession, files: list[str], path: str, spec: TableSpec) -> None:
-    """Read the footer of every file, spread over the executors, and refuse any that lacks a column.
+def check_files(spark: SparkSession, root: str, name: str) -> None:
+    """Refuse table ``name`` if any of its files lacks a declared column.
 
-    Files are told apart by their columns alone, so at most a few rows come back.
+    Run this once after files from elsewhere were added: Spark reads the
+    column as NULL for such a file.  Only the files' footers are read, through
+    whatever file system Spark has for them.
     """
-    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = []
-            for uri in batch.column(0).to_pylist():
-                store, name = FileSystem.from_uri(uri)
-                columns.append("\n".join(sorted(c.lower() for c in pq.read_schema(name, filesystem=store).names)))
-            yield pa.RecordBatch.from_arrays([pa.array(columns, pa.string())], ["columns"])
-
-    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
-    for row in listed.mapInArrow(footers, "columns string").distinct().collect():
-        _refuse_missing(spec, path, row.columns.split("\n"))
+    spec = TABLES[name]
+    files = spark.read.parquet(table_path(root, name)).inputFiles()
+
+    def check(file: str) -> None:
+        _refuse_missing(spec, file, {c.lower() for c in spark.read.parquet(file).columns})
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, files))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
