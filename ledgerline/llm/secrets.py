@@ -22,8 +22,10 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "random")
-# Strings long enough to be a key, with a digit among their letters.
-CANDIDATE = "(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
+# Strings long enough to be a key; those with a digit among their letters are tested.
+CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
+# Spans are put together in groups of this many, so that work grows with their number.
+GROUP = 512
 # Inferred encodings: pattern, alphabet.  Strings in one case are read without
 # separators; what then has under 16 symbols, such as a ruled line, is no key.
 ENCODINGS = {
@@ -41,19 +43,47 @@ _MARK, _OTHER = "\x01", "\x02"
 
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as structs (start, end, found), in code points."""
+    return F.transform(F.filter(_parts(text, pattern), lambda part: part["match"]), _span)
+
+
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _span(part: Column) -> Column:
+    return F.struct(part["start"].alias("start"), part["end"].alias("end"), part["found"].alias("found"))
+
+
+def _parts(text: Column, pattern: str) -> Column:
+    """The whole text as structs (start, end, found, match), matches and what lies between by turns."""
     marked = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans"))
+    none = F.array().cast("array<struct<start:int,end:int,found:string,match:boolean>>")
 
-    def step(state: Column, piece: Column) -> Column:
+    def add(state: Column, piece: Column) -> Column:
         end = state["at"] + F.length(piece["part"])
-        span = F.struct(state["at"].alias("start"), end.alias("end"), piece["part"].alias("found"))
-        # every second part is a match
-        spans = F.when(piece["n"] % 2 == 1, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
-
-    parts = F.transform(marked, lambda part, n: F.struct(part.alias("part"), n.alias("n")))
-    found = F.aggregate(parts, start, step, lambda state: state["spans"])
-    return F.when(F.size(marked) > 1, found).otherwise(start["spans"])
+        # every second part is a match; the groups have an even size
+        part = F.struct(
+            state["at"].alias("start"), end.alias("end"), piece["part"].alias("found"), (piece["n"] % 2 == 1).alias("match")
+        )
+        return F.struct(end.alias("at"), F.concat(state["parts"], F.array(part)).alias("parts"))
+
+    def add_group(state: Column, group: Column) -> Column:
+        pieces = F.transform(group, lambda part, n: F.struct(part.alias("part"), n.alias("n")))
+        start = F.struct(state["at"].alias("at"), none.alias("parts"))
+        return _once(
+            F.aggregate(pieces, start, add),
+            lambda added: F.struct(
+                added["at"].alias("at"), F.concat(state["groups"], F.array(added["parts"])).alias("groups")
+            ),
+        )
+
+    groups = _once(
+        marked,
+        lambda parts: F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(GROUP)), lambda first: F.slice(parts, first, GROUP)),
+    )
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,found:string,match:boolean>>>").alias("groups"))
+    return F.flatten(F.aggregate(groups, start, add_group, lambda state: state["groups"]))
 
 
 def find_secrets(docs: DataFrame, false_discovery: float = 0.05) -> DataFrame:
@@ -73,14 +103,11 @@ def find_secrets(docs: DataFrame, false_discovery: float = 0.05) -> DataFrame:
         F.filter(matches(F.col("text"), ASSIGN), lambda m: F.length(secret(m["found"], ASSIGN, 2)) >= 12).alias("assign"),
         matches(F.col("text"), ACCESS).alias("access"),
         matches(F.col("text"), HEX).alias("hex"),
-        matches(F.col("text"), CANDIDATE).alias("random"),
+        _candidates(F.col("text")).alias("random"),
     )
     base = F.concat(*[F.transform(kind, _placed(number)) for number, kind in enumerate(KINDS[:3])])
     rows = rows.select("doc_id", F.array_sort(base).alias("base"), "random")
-    outside = F.filter(
-        "random", lambda m: ~F.exists("base", lambda b: (b["start"] <= m["start"]) & (m["end"] <= b["end"]))
-    )
-    tested = F.transform(F.filter(F.transform(outside, _encoded), lambda m: m["as"].isNotNull()), _tested)
+    tested = F.transform(F.filter(F.transform("random", _encoded), lambda m: m["as"].isNotNull()), _tested)
     rows = stored(rows.select("doc_id", "base", tested.alias("tested")), "secret_candidates")
     limits = _ordinary_limits(rows.select(F.explode("tested").alias("t")).select("t.*"), false_discovery)
     random = F.filter("tested", lambda m: m["p"] > F.coalesce(F.element_at(limits, m["band"]), F.lit(0.0)))
@@ -88,6 +115,26 @@ def find_secrets(docs: DataFrame, false_discovery: float = 0.05) -> DataFrame:
     return rows.select("doc_id", F.array_sort(spans).alias("spans"))
 
 
+def _candidates(text: Column) -> Column:
+    """Strings to test: those outside assignments that are not known forms as a whole."""
+
+    def inside(part: Column) -> Column:
+        known = part["match"] & (F.length(F.regexp_extract(part["found"], ASSIGN, 2)) >= 12)
+        found = F.filter(
+            matches(part["found"], CANDIDATE),
+            lambda m: m["found"].rlike("[0-9]") & ~m["found"].rlike(f"^(?:{ACCESS}|{HEX})$"),
+        )
+        moved = F.transform(
+            found,
+            lambda m: F.struct(
+                (m["start"] + part["start"]).alias("start"), (m["end"] + part["start"]).alias("end"), m["found"].alias("found")
+            ),
+        )
+        return F.when(~known, moved).otherwise(F.array().cast("array<struct<start:int,end:int,found:string>>"))
+
+    return F.flatten(F.transform(_parts(text, ASSIGN), inside))
+
+
 def _placed(kind: int) -> Callable[[Column], Column]:
     """Turns a match into a span of ``kind`` that sorts by place."""
     return lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end"))

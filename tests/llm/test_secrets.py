@@ -71,3 +71,16 @@ def test_random_keys_in_one_case(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert secret_report(spark, str(tmp_path)).collect() == []
+
+
+def test_very_long_texts(spark, tmp_path):
+    rng = random.Random(15)
+    sums = [f"{rng.getrandbits(128):032x}" for _ in range(20_000)]
+    docs = {1: "\n".join(f"{h}  file{i}" for i, h in enumerate(sums)), 2: "ACGT" * 50_000, 3: "-" * 200_000 + "1", 4: "token=abcdefghijkl\n" * 20_000}
+    spark.createDataFrame(list(docs.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in secret_report(spark, str(tmp_path)).collect()}
+    assert [got[i].n_hex for i in docs] == [20_000, 0, 0, 0]
+    assert got[4].n_assign == 20_000
+    for i, text in docs.items():
+        assert got[i].base_sha256 == hashlib.sha256(",".join(base_spans(text)).encode()).hexdigest()
+    assert got[2].spans == got[3].spans == ""
