@@ -22,7 +22,8 @@ from ledgerline.llm.staging import read_table, stored
 
 K1, B = 1.2, 0.75
 POSTING_BLOCK = 16
-INDEX_BYTES = 32 * 2**20
+# Text of the items in one index; it takes about fifteen times this in memory.
+INDEX_BYTES = 8 * 2**20
 LEAK_SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 # ASCII letters in lower case, digits and the bytes of other scripts as they are, the rest as blanks
@@ -35,7 +36,7 @@ def words_of(text: str | bytes | None) -> list[bytes]:
     return raw.translate(_FOLD).split()
 
 
-def shingles(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
+def shingles(words: list[int], size: int) -> set[tuple[int, ...]]:
     """Runs of ``size`` words; the whole sequence if it is shorter."""
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
@@ -48,10 +49,13 @@ class Index:
     """
 
     def __init__(self, items: list[tuple[int, list[bytes], list[bytes], dict[bytes, float]]]):
-        self.items = items
         self.longest = max(len(q) + len(a) for _, q, a, _ in items)
-        self.terms = {t: n for n, t in enumerate(sorted({t for *_, weights in items for t in weights}))}
-        self.vocabulary = frozenset(self.terms)
+        self.terms = {t: n for n, t in enumerate(sorted({t for _, q, a, weights in items for t in (*q, *a, *weights)}))}
+        # items keep the numbers of their words only
+        self.items = [
+            (item_id, *(np.array([self.terms[w] for w in part], np.int32) for part in (question, answer)))
+            for item_id, question, answer, _ in items
+        ]
         rows = sorted((self.terms[t], n, w) for n, (*_, weights) in enumerate(items) for t, w in weights.items())
         term, self.item, self.weight = (np.array(column) for column in zip(*rows))
         self.first = np.searchsorted(term, np.arange(len(self.terms) + 1))
@@ -63,7 +67,7 @@ class Index:
 
     def search(self, words: set[bytes], threshold: float) -> dict[int, float]:
         """All items whose shared terms weigh at least ``threshold``, with that weight."""
-        terms = np.array([self.terms[w] for w in words & self.vocabulary], np.int64)
+        terms = np.array([self.terms[w] for w in words if w in self.terms], np.int64)
         at = _ranges(self.first_block, terms)
         live = np.bincount(self.block[at], self.maximum[at]) >= threshold - 1e-9
         if not live.any():
@@ -87,10 +91,11 @@ class Index:
         for start in range(0, max(1, len(words) - self.longest), 3 * self.longest):
             passage = words[start : start + 4 * self.longest]
             candidates = self.search(set(passage), threshold)
-            runs = {n: shingles(passage, n) for n in {size}} if candidates else {}
+            numbers = [self.terms.get(w, -1) for w in passage] if candidates else []
+            runs: dict[int, set] = {}
             for number, score in candidates.items():
-                item_id, question, answer, _ = self.items[number]
-                found = [_contained(part, passage, runs, size) for part in (question, answer)]
+                item_id, question, answer = self.items[number]
+                found = [_contained(part.tolist(), numbers, runs, size) for part in (question, answer)]
                 if min(found) >= overlap:
                     best[item_id] = max(best.get(item_id, (0.0, 0.0, 0.0)), (score, *found))
         return [(item_id, *values) for item_id, values in best.items()]
@@ -102,7 +107,7 @@ def _ranges(first: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.repeat(first[rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _contained(part: list[bytes], passage: list[bytes], runs: dict[int, set], size: int) -> float:
+def _contained(part: list[int], passage: list[int], runs: dict[int, set], size: int) -> float:
     """Share of the word runs of ``part`` that ``passage`` has; 1 for an empty part."""
     if not part:
         return 1.0
@@ -113,8 +118,8 @@ def _contained(part: list[bytes], passage: list[bytes], runs: dict[int, set], si
     return len(wanted & runs[size]) / len(wanted)
 
 
-def build_indexes(benchmark: DataFrame, id_col: str, text_col: str, answer_col: str | None) -> list[Index]:
-    """Indexes over all items, each holding at most about ``INDEX_BYTES`` of text.
+def build_indexes(benchmark: DataFrame, id_col: str, text_col: str, answer_col: str | None) -> tuple[int, Iterator[Index]]:
+    """The number of indexes over all items, and these one by one, each with about ``INDEX_BYTES`` of text at most.
 
     Term statistics cover the whole benchmark, whatever the number of indexes.
     An item without an answer is compared as a whole, as one question.
@@ -145,7 +150,7 @@ def build_indexes(benchmark: DataFrame, id_col: str, text_col: str, answer_col:
         F.count("*"), F.avg("length"), F.sum(F.aggregate(F.concat("question", "answer"), F.lit(0), lambda n, w: n + F.length(w)))
     ).first()
     if not n:
-        return []
+        return 0, iter(())
     term = items.select(
         "item_id", "question", "answer", "length", F.explode(F.arrays_zip("terms", "counts")).alias("t")
     ).select("item_id", "question", "answer", "length", F.col("t.terms").alias("term"), F.col("t.counts").alias("tf"))
@@ -160,16 +165,18 @@ def build_indexes(benchmark: DataFrame, id_col: str, text_col: str, answer_col:
     )
     parts = -(-size // INDEX_BYTES)
     part = F.pmod(F.xxhash64("item_id", "question"), F.lit(parts))
-    indexes = []
-    for number in range(parts):
-        rows = []
-        for item_id, question, reply, weights in weighted.filter(part == number).collect():
-            total = sum(w for _, w in weights)
-            parts_of = [[bytes(w) for w in words] for words in (question, reply)]
-            rows.append((item_id, *parts_of, {bytes(t): w / total for t, w in weights}))
-        if rows:
-            indexes.append(Index(rows))
-    return indexes
+
+    def build() -> Iterator[Index]:
+        for number in range(parts):
+            rows = []
+            for item_id, question, reply, weights in weighted.filter(part == number).toLocalIterator():
+                total = sum(w for _, w in weights)
+                parts_of = [[bytes(w) for w in words] for words in (question, reply)]
+                rows.append((item_id, *parts_of, {bytes(t): w / total for t, w in weights}))
+            if rows:
+                yield Index(rows)
+
+    return parts, build()
 
 
 def find_leaks(
@@ -190,8 +197,10 @@ def find_leaks(
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = spark.createDataFrame([], LEAK_SCHEMA)
-    for index in build_indexes(benchmark, "item_id", "text", answer_col):
+    parts, indexes = build_indexes(benchmark, "item_id", "text", answer_col)
+    for index in indexes:
         shared = spark.sparkContext.broadcast(index)
+        del index
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -204,7 +213,12 @@ def find_leaks(
                     names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
                     yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*hits))))
 
-        found = found.union(rows.mapInArrow(search, LEAK_SCHEMA))
+        leaks = rows.mapInArrow(search, LEAK_SCHEMA)
+        if parts > 1:
+            # searched at once, so that one index is held at a time
+            leaks = stored(leaks, "leaks")
+            shared.destroy()
+        found = found.union(leaks)
     return found
 
 
@@ -213,12 +227,21 @@ def remove_leaking(
 ) -> DataFrame:
     """``docs``, all columns, without the documents that contain a benchmark item.
 
-    The documents are filtered where they are read, without a shuffle.
+    One index filters the documents where they are read, without a shuffle.
+    A benchmark of several indexes is searched index by index, and the leaking
+    documents are then left out together.
     """
-    for index in build_indexes(benchmark, "item_id", "text", None):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+    spark = docs.sparkSession
+    parts, indexes = build_indexes(benchmark, "item_id", "text", None)
+    if parts > 1:
+        key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        keyed = docs.select(key.alias("doc_id"), "text")
+        leaking = find_leaks(keyed, benchmark, threshold, overlap, shingle_words).select(F.col("doc_id").alias("_leak")).distinct()
+        return docs.join(leaking, key == F.col("_leak"), "left_anti")
+    for index in indexes:
+        shared = spark.sparkContext.broadcast(index)
 
-        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = batch.column(batch.schema.get_field_index("text")).cast(pa.binary()).to_pylist()
                 clean = [not shared.value.leaks(t, threshold, overlap, shingle_words) for t in texts]

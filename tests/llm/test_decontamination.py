@@ -69,3 +69,13 @@ def test_empty_tables(spark):
     assert find_leaks(one, none).collect() == []
     assert remove_leaking(one, none).count() == 1
     assert find_leaks(one.limit(0), one.select(one.doc_id.alias("item_id"), "text")).collect() == []
+
+
+def test_benchmark_of_several_indexes(spark, monkeypatch):
+    monkeypatch.setattr("ledgerline.llm.decontamination.INDEX_BYTES", 500)
+    rng = random.Random(4)
+    items = [(i, sentence(rng, 20)) for i in range(40)]
+    docs = [(i, f"{sentence(rng, 30)} {items[i][1] if i % 2 else ''}", "z") for i in range(40)] + [(50, None, None), (None, items[3][1], "z")]
+    frame, benchmark = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(frame, benchmark).collect()} == {(i, i) for i in range(1, 40, 2)} | {(None, 3)}
+    assert {r.doc_id for r in remove_leaking(frame, benchmark).collect()} == {*range(0, 40, 2), 50}
