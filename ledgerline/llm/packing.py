@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.llm.staging import read_table, stored
-from ledgerline.llm.tokens import default_vocabulary, encoding
+from ledgerline.llm.tokens import count_tokens, default_vocabulary, encoding
 
 # Batches are numbered within slices of about this many sequences, so that a
 # bucket with most of the corpus is still numbered by many tasks.
@@ -40,7 +40,7 @@ def pack(
     more than ``batch_tokens`` padded tokens (one sequence at least).  Ids may
     repeat; other columns are ignored.
     """
-    counted = stored(count_tokens(docs, rank_file or default_vocabulary()), "token_counts")
+    counted = stored(document_lengths(docs, rank_file or default_vocabulary()), "token_counts")
     first = F.explode(F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(max_tokens)))
     sequences = counted.select("doc_id", "tokens", first.alias("first_token")).select(
         "doc_id", "first_token", F.least(F.col("tokens") - F.col("first_token"), F.lit(max_tokens)).alias("n_tokens")
@@ -69,13 +69,13 @@ def pack(
     )
 
 
-def count_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
+def document_lengths(docs: DataFrame, rank_file: str) -> DataFrame:
     """Rows (doc_id, tokens): the length of every document with its end-of-text token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(rank_file).encode_ordinary
+        tokenizer = encoding(rank_file)
         for batch in batches:
-            counts = [len(encode(text or "")) + 1 for text in batch.column(1).to_pylist()]
+            counts = [count_tokens(tokenizer, text or "") + 1 for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int32())], ["doc_id", "tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

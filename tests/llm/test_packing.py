@@ -2,10 +2,12 @@
 
 import itertools
 import random
+import re
 from collections import defaultdict
 
 from ledgerline.llm.packing import bucket_boundaries, pack
-from ledgerline.llm.tokens import default_vocabulary, encoding
+from ledgerline.llm import tokens
+from ledgerline.llm.tokens import count_tokens, default_vocabulary, encoding
 
 
 def padding(histogram, bounds):
@@ -55,3 +57,18 @@ def test_every_token_is_in_one_batch_within_budget(spark):
 
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_cutting_long_blanks_leaves_the_tokens(monkeypatch):
+    tokenizer = encoding(default_vocabulary())
+    monkeypatch.setattr(tokens, "_LONG_BLANKS", re.compile(tokens._LONG_BLANKS.pattern.replace("10000", "3")))
+    rng = random.Random(7)
+    for _ in range(500):
+        text = "".join(rng.choice([" ", "  ", "    ", "\n", "\t", "\u3000", "\x1c", "word", "é", "9", "'s", "!"]) for _ in range(rng.randrange(30)))
+        assert count_tokens(tokenizer, text) == len(tokenizer.encode_ordinary(text))
+
+
+def test_a_million_blanks(spark):
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b"]
+    rows = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), max_tokens=1 << 22).collect()
+    assert {r.doc_id for r in rows} == {0, 1} and len(rows) == 2
