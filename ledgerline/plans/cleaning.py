@@ -156,6 +156,14 @@ UNION ALL SELECT 'residence', CAST(id AS VARCHAR), rule, col FROM r_rules
 UNION ALL SELECT 'cleaning', CAST(id AS VARCHAR), rule, col FROM c_rules
 """
 
+# Ids of the rows that a full load accepts.
+LOADED_ROWS_SQL = "WITH " + _LOAD_VALIDATED_CTES + """
+SELECT 'worker' AS table_name, id FROM w_ok
+UNION ALL SELECT 'homeowner', id FROM h_ok
+UNION ALL SELECT 'residence', id FROM r_ok
+UNION ALL SELECT 'cleaning', id FROM c WHERE id NOT IN (SELECT id FROM c_rules)
+"""
+
 # The trigger replayed literally: one job at a time per worker, carrying the
 # kept total and done counts of 2024.
 CLEANING_LOAD_RUN_SQL = "WITH RECURSIVE " + _LOAD_VALIDATED_CTES + """,
