@@ -104,8 +104,9 @@ def score_quality(
     labelled = labels.filter(F.col("quality").isin(0, 1) & ~held_out("doc_id")).select("doc_id", "quality")
     chosen = labelled.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
     texts = docs.select("doc_id", F.col("text").cast("string")).filter(F.length("text") <= sample_chars)
-    # the sample has at most sample_rows ids
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "quality").orderBy(F.xxhash64("text")).collect()
+    # the sample has at most sample_rows ids, which may repeat
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "quality").orderBy(F.xxhash64("text"))
+    sample = sample.limit(sample_rows).collect()
     model = train([r.text.encode() for r in sample], [r.quality for r in sample]) if sample else (np.zeros(1 << BITS), 0.0)
     shared = spark.sparkContext.broadcast(model)
 
