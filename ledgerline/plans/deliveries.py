@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import latest_per_key
 from ledgerline.operators.loading import check_rows, violation_rows
+from ledgerline.operators.quality import union_all
 from ledgerline.plans.common import Run
 from ledgerline.sources.schemas import CLEANING, HOMEOWNER, RESIDENCE, WORKER, TableSpec
 
@@ -61,17 +62,18 @@ class RecordStore:
     def add(self, rows: Mapping[str, DataFrame]) -> None:
         """Check a delivery together with what is stored, and add it; rejected rows are written with their rules."""
         self.delivery += 1
+        self.rejected: list[DataFrame] = []
         for spec in (WORKER, HOMEOWNER):
             if spec.name in rows:
                 self._add_people(rows[spec.name], spec)
         self._add_residences(rows.get(RESIDENCE.name, self.spark.createDataFrame([], RESIDENCE.schema)))
         self._add_images(rows.get(CLEANING.name, self.spark.createDataFrame([], CLEANING.schema)))
+        self.run.write(union_all(self.rejected), f"delivery_{self.delivery}/rejected")
 
     def _write(self, checked: DataFrame, spec: TableSpec) -> DataFrame:
-        return self.run.write(checked, f"delivery_{self.delivery}/{spec.name}_checked")
-
-    def _reject(self, checked: DataFrame, spec: TableSpec) -> None:
-        self.run.write(violation_rows(checked, spec), f"delivery_{self.delivery}/{spec.name}_rejected")
+        checked = self.run.write(checked, f"delivery_{self.delivery}/{spec.name}_checked")
+        self.rejected.append(violation_rows(checked, spec))
+        return checked
 
     def _add_people(self, rows: DataFrame, spec: TableSpec) -> None:
         holders = self.spark.table(f"{self.prefix}_{spec.name}_tax_id")
@@ -84,7 +86,6 @@ class RecordStore:
             .withColumn("_violations", F.when(free, F.col("_violations")).otherwise(taken)),
             spec,
         )
-        self._reject(checked, spec)
         accepted = checked.filter(F.size("_violations") == 0)
         self._append(spec.name, accepted.select(*spec.columns), "id")
         self._append(f"{spec.name}_tax_id", accepted.select("value", F.col("id").alias("holder")), "value")
@@ -96,7 +97,6 @@ class RecordStore:
     def _keep_waiting(self, checked: DataFrame, spec: TableSpec) -> None:
         orphan = (F.size("_violations") > 0) & F.forall("_violations", lambda v: v["rule"] == "foreign_key")
         self.waiting[spec.name] = checked.filter(orphan).select(*spec.columns)
-        self._reject(checked, spec)
 
     def _add_residences(self, rows: DataFrame) -> None:
         new = self._with_waiting(rows, RESIDENCE).dropDuplicates(["id"])
@@ -129,7 +129,4 @@ def load_deliveries(
     store = RecordStore(Run(spark, "deliveries", out_dir))
     for rows in deliveries:
         store.add(rows)
-    first, *others = (store.stored(spec.name).select(F.lit(spec.name).alias("table_name"), "id") for spec in TABLES)
-    for rows in others:
-        first = first.unionByName(rows)
-    return first
+    return union_all([store.stored(spec.name).select(F.lit(spec.name).alias("table_name"), "id") for spec in TABLES])
