@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
+    assign_ids,
     date_literal,
     explode_count,
     fortnight_visit,
     month_lengths,
     monthly_visit,
+    running_scan,
 )
 from ledgerline.functions.spans import day_number, day_of
 from ledgerline.sources.schemas import FORTNIGHTLY, MONTHLY, PERIODS
@@ -198,3 +200,53 @@ def free_days(visits: DataFrame, taken: DataFrame) -> DataFrame:
         .withColumnRenamed("_given", "job_date")
         .drop("_rank", "_start", "_slot")
     )
+
+
+# Places of one day are scanned in slices of this many, so a busy day spreads over tasks.
+PLACES_PER_SLICE = 50_000
+
+
+def hand_over(jobs: DataFrame, staff: DataFrame, taken: DataFrame) -> DataFrame:
+    """Give each of ``jobs`` a worker of ``staff`` who is free on its day.
+
+    ``jobs`` has id and job_date, ``staff`` has id, ``taken`` has worker_id and
+    job_date.  Adds ``new_worker_id``; no worker gets two jobs on a day, and it
+    is NULL only where all of ``staff`` are taken or have got a job that day.
+
+    The staff stand in a circle.  Each day starts where the jobs of the days
+    before it would have ended, so the work goes round instead of always to the
+    same people.  The r-th job of a day takes the r-th free place from there:
+    place r plus the taken places with at most r free ones before them.  Only a
+    running count over the day's jobs and taken places is needed; free workers
+    are never listed.
+    """
+    people = assign_ids(
+        staff.filter("id IS NOT NULL").select(F.col("id").alias("new_worker_id")).distinct(),
+        ["new_worker_id"], -1, "_number",
+    )
+    n = F.lit(max(people.count(), 1))
+    turns = assign_ids(jobs, ["job_date", "id"], -1, "_turn")
+    days = turns.groupBy("job_date").agg(F.min("_turn").alias("_first"))
+    slice_of = lambda place: F.floor(place / PLACES_PER_SLICE)
+    busy = (
+        taken.select(F.col("worker_id").alias("new_worker_id"), "job_date").distinct()
+        .join(days, "job_date")
+        .join(people, "new_worker_id")
+        .select("job_date", F.pmod(F.col("_number") - F.col("_first"), n).alias("_place"), F.lit(1).alias("_busy"))
+        .withColumn("_slice", slice_of(F.col("_place")))
+    )
+    busy = running_scan(busy, ["job_date"], ["_place"], "_slice", ["_busy"], inclusive=False).select(
+        "job_date", (F.col("_place") - F.col("run__busy")).alias("_free"), "_busy", F.lit(0).alias("_job")
+    )
+    wanted = turns.join(days, "job_date").withColumns(
+        {"_free": F.col("_turn") - F.col("_first"), "_busy": F.lit(0), "_job": F.lit(1)}
+    )
+    both = wanted.unionByName(busy, allowMissingColumns=True).withColumn("_slice", slice_of(F.col("_free")))
+    place = F.col("_free") + F.col("run__busy")
+    return (
+        running_scan(both, ["job_date"], ["_free", "_job"], "_slice", ["_busy"])
+        .filter("_job = 1")
+        .withColumn("_number", F.when(place < n, F.pmod(place + F.col("_first"), n)))
+        .join(people, "_number", "left")
+        .select(*jobs.columns, "new_worker_id")
+    )

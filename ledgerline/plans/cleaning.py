@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import ts_literal
+from ledgerline.functions import date_literal, ts_literal
 from ledgerline.operators import attendance, scheduling
 from ledgerline.operators.cleaning import change_feed, current_jobs, revenue
 from ledgerline.operators.loading import (
@@ -484,6 +484,36 @@ def visit_slots_run(
     return booked
 
 
+def job_handover_run(
+    spark: SparkSession, root: str, as_of: str = "2024-12-31", year: int = 2024, threshold: int = 75,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Hand the coming jobs of the workers that pruning removes to free remaining workers.
+
+    Coming jobs are dated after ``as_of`` and not done.  Stores the next job
+    table, and as ``unstaffed`` the jobs for which nobody is free; those have no
+    worker in the next table either.
+    """
+    worker, cleaning = read(spark, root, "worker", "cleaning")
+    run = Run(spark, "job_handover", out_dir)
+    removed, _ = attendance.attendance_prune(worker, cleaning, year, threshold)
+    leaving = run.write(removed, "removed").select("worker_id")
+    staff = worker.join(leaving.withColumnRenamed("worker_id", "id"), "id", "left_anti")
+    current = run.write(current_jobs(cleaning), "cleaning_before")
+    coming = current.filter(~F.col("done") & (F.col("job_date") > date_literal(as_of)))
+    jobs = coming.join(leaving, "worker_id", "left_semi").select(
+        "id", "residence_id", "job_date", F.col("worker_id").alias("old_worker_id")
+    )
+    handed = run.write(scheduling.hand_over(jobs, staff, current), "handed_over")
+    run.write(handed.filter("new_worker_id IS NULL"), "unstaffed")
+    moved = handed.select("id", "new_worker_id", F.lit(True).alias("_moved"))
+    new_worker = F.when(F.col("_moved"), F.col("new_worker_id")).otherwise(F.col("worker_id"))
+    run.write(
+        current.join(moved, "id", "left").withColumn("worker_id", new_worker).select(*current.columns), "cleaning"
+    )
+    return handed
+
+
 def revenue_report(spark: SparkSession, root: str) -> DataFrame:
     """Visits, workers and payments by month, city and district, with subtotals."""
     (residence,) = read(spark, root, "residence")
