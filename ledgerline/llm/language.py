@@ -9,6 +9,7 @@ are counts over all documents, made by grouped aggregation.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,7 @@ def identify(
     declared_col: str | None = "lang",
     host_col: str | None = "source",
     url_col: str | None = None,
+    candidates: int = 64,
 ) -> DataFrame:
     """One row per document: ``language``, its ``probability``, and ``text_language``.
 
@@ -56,6 +58,10 @@ def identify(
     other text to judge by, a text that declares it is not called chance.
     Missing declarations, hosts and addresses count as values of their own.
     ``row_key`` tells rows with equal ids apart.
+
+    Every text is measured under every language.  Where there are more than
+    ``candidates`` languages, its context then decides among that many best by
+    text, that many with the most text in the corpus, and the declared one.
     """
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")) if name else F.lit("")
     site = F.regexp_extract(F.lower(text(url_col)), "^[a-z]+://([^/?#:]*)", 1)
@@ -69,29 +75,46 @@ def identify(
         F.regexp_extract(site, r"\.([a-z]+)$", 1).alias("suffix"),
         F.col(text_col).cast("string").alias("text"),
     )
-    languages, model, sizes = train(rows)
-    scored = stored(text_evidence(rows, languages, model, sizes), "language_evidence")
-    best = F.array_position("evidence", F.array_max("evidence")).cast("int") - 1
-    scored = scored.withColumn("guess", best)
-    n = len(languages)
-    total = _counts(scored, [], n).first()["counts"]
-    overall = [(c + 1) / (sum(total) + n) for c in total]
-    priors = _host_priors(scored, overall, n)
-    fused = scored.join(priors, ["host", "domain"], "left")
-    evidence = [F.col("evidence"), F.transform("prior", lambda p: F.log(p))]
+    model = train(rows)
+    scored = stored(text_evidence(rows, model, candidates), "language_evidence")
+    n = len(model.languages)
+    heard = {r.guess: r.heard for r in _heard(scored).collect()}
+    total = [heard.get(i, 0) for i in range(n)]
+    overall = _constants([(t + 1) / (sum(total) + n) for t in total])
+    totals = _constants([float(t) for t in total])
+    domains = _counts(scored, "domain").select("domain", F.col("found").alias("near"), F.col("size").alias("near_size"))
+    hosts = stored(_counts(scored, "host", "domain").join(domains, "domain"), "host_languages")
+    fused = scored.join(hosts, ["host", "domain"])
+
+    def context(lang: Column) -> Column:
+        """Log-probability of the language at this host."""
+        parent = _smoothed("near", lang, F.get(overall, lang), F.col("near_size"))
+        return F.log(_smoothed("found", lang, parent, F.col("size")))
+
+    terms = [context]
     for name in ("declared", "suffix"):
-        fused = fused.join(_likelihoods(scored, name, total, n), name, "left")
-        evidence.append(F.col(f"{name}_evidence"))
+        shown = _counts(scored, name).select(
+            name, F.col("found").alias(f"{name}_found"), ((F.col("size") + 1) / (sum(total) + 1)).alias(f"{name}_share")
+        )
+        fused = fused.join(stored(shown, f"{name}_languages"), name)
+        # log-probability that a document in the language shows this value
+        terms.append(
+            lambda lang, name=name: F.log(
+                _smoothed(f"{name}_found", lang, F.col(f"{name}_share"), F.get(totals, lang))
+            )
+        )
     # context chooses among languages; it does not make chance of a text that one explains
-    score = F.transform(_sum_arrays(evidence), lambda s, i: F.when((i < n - 1) | (F.col("guess") == n - 1), s).otherwise(-1e9))
-    posterior = _softmax(score)
-    names = F.array(*[F.lit(x) for x in languages])
-    top = F.array_position("posterior", F.array_max("posterior")).cast("int")
-    return fused.withColumn("posterior", posterior).select(
+    open_to = lambda lang: (lang < n - 1) | (F.col("guess") == n - 1)
+    score = F.zip_with("langs", "evidence", lambda lang, e: F.when(open_to(lang), sum((t(lang) for t in terms), e)).otherwise(-1e9))
+    names = F.split(F.lit(",".join(model.languages)), ",")
+    # the best text evidence is 0, so the sum does not vanish
+    everything = F.aggregate("score", F.lit(0.0), lambda a, x: a + F.exp(x))
+    top = F.get("langs", F.array_position("score", F.array_max("score")).cast("int") - 1)
+    return fused.withColumn("score", score).select(
         "doc_id",
-        F.when(F.col("letters"), F.element_at(names, top)).otherwise(UNDETERMINED).alias("language"),
-        F.when(F.col("letters"), F.array_max("posterior")).otherwise(1.0).alias("probability"),
-        F.when(F.col("letters"), F.element_at(names, F.col("guess") + 1)).otherwise(UNDETERMINED).alias("text_language"),
+        F.when(F.col("letters"), F.get(names, top)).otherwise(UNDETERMINED).alias("language"),
+        F.when(F.col("letters"), F.exp(F.array_max("score")) / everything).otherwise(1.0).alias("probability"),
+        F.when(F.col("letters"), F.get(names, F.col("guess"))).otherwise(UNDETERMINED).alias("text_language"),
         "declared",
         "row_key",
     )
@@ -101,118 +124,142 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
 
 
-def train(rows: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The known languages with ``und`` last, log-probabilities (trigram, language), and trigrams per language.
+@dataclass
+class TrigramModel:
+    """Trigram counts of every language, holding only the trigrams that it has.
 
-    Every document counts for the language it declares.
+    Entries ``starts[b]`` to ``starts[b + 1]`` belong to trigram b: the languages
+    that have it, and by how much its log-probability there exceeds that of an
+    unseen trigram, ``unseen``.  ``und``, the last language, has all trigrams
+    equally often.
     """
+
+    languages: list[str]
+    starts: np.ndarray
+    langs: np.ndarray
+    gains: np.ndarray
+    sizes: np.ndarray
+    unseen: np.ndarray
+
+
+def train(rows: DataFrame) -> TrigramModel:
+    """The model of all declared languages; every document counts for the one it declares."""
     declared = rows.select("declared").distinct().filter(~F.col("declared").isin("", UNDETERMINED))
     languages = sorted(r.declared for r in declared.collect())
     numbers = {x: i for i, x in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: dict[int, np.ndarray] = {}
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+            texts = batch.column(1).cast(pa.binary())
+            places: dict[int, list[int]] = {}
+            for i, name in enumerate(batch.column(0).to_pylist()):
                 if name in numbers:
-                    np.add.at(counts.setdefault(numbers[name], np.zeros(BUCKETS, np.int64)), trigrams(text), 1)
-            for lang, found in counts.items():
-                bucket = np.flatnonzero(found)
-                columns = [pa.array(np.full(len(bucket), lang)), pa.array(bucket), pa.array(found[bucket])]
+                    places.setdefault(numbers[name], []).append(i)
+            for lang, found in places.items():
+                counts = np.zeros(BUCKETS, np.int64)
+                for i in found:
+                    np.add.at(counts, trigrams(texts[i].as_py()), 1)
+                bucket = np.flatnonzero(counts).astype(np.int32)
+                columns = [pa.array(np.full(len(bucket), lang, np.int32)), pa.array(bucket), pa.array(counts[bucket])]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "bucket", "n"])
 
-    counted = rows.select("declared", "text").mapInArrow(count, "lang long, bucket long, n long")
-    counts = np.full((len(languages) + 1, BUCKETS), PSEUDO)
-    # at most one row per language and bucket
-    lang, bucket, n = (c.to_numpy() for c in counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().columns)
-    counts[lang, bucket] += n
-    sizes = counts.sum(axis=1)
-    # the undetermined language has all trigrams equally often
-    return [*languages, UNDETERMINED], np.log(counts / sizes[:, None]).T.astype(np.float32), sizes
+    counted = rows.select("declared", "text").mapInArrow(count, "lang int, bucket int, n long")
+    # at most one row per language and trigram that occurs in it
+    table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    lang, bucket, n = (c.to_numpy() for c in table.columns)
+    sizes = np.bincount(lang, n, len(languages) + 1) + PSEUDO * BUCKETS
+    order = np.lexsort((lang, bucket))
+    return TrigramModel(
+        [*languages, UNDETERMINED],
+        np.searchsorted(bucket[order], np.arange(BUCKETS + 1)),
+        lang[order],
+        np.log1p(n[order] / PSEUDO).astype(np.float32),
+        sizes,
+        np.log(PSEUDO / sizes),
+    )
 
 
-def text_evidence(rows: DataFrame, languages: list[str], model: np.ndarray, sizes: np.ndarray) -> DataFrame:
-    """``rows`` with the text replaced by its log-likelihood under every language.
+def text_evidence(rows: DataFrame, model: TrigramModel, candidates: int) -> DataFrame:
+    """``rows`` with the text replaced by its log-likelihood under its candidate languages.
 
-    A text is no evidence for itself: its own trigrams are taken out of the
-    language it declares, so a wrong code on a few documents makes no language.
+    Adds ``langs`` and, for each, ``evidence``, relative to the best language,
+    ``guess``.  A text is no evidence for itself: its own trigrams are taken out
+    of the language it declares, so a wrong code on a few documents makes no
+    language.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
-    numbers = {x: i for i, x in enumerate(languages[:-1])}
+    numbers = {x: i for i, x in enumerate(model.languages[:-1])}
     smoothing = PSEUDO * BUCKETS
 
+    def likelihoods(text: bytes | None, own: int | None, model: TrigramModel) -> tuple[np.ndarray, bool]:
+        found = trigrams(text)
+        if not len(found):
+            return np.zeros(len(model.languages)), False
+        seen, times = np.unique(found, return_counts=True)
+        first, many = model.starts[seen], model.starts[seen + 1] - model.starts[seen]
+        entries = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+        langs, gains = model.langs[entries], model.gains[entries]
+        total = len(found) * model.unseen + np.bincount(langs, gains * np.repeat(times, many), len(model.languages))
+        if own is not None:
+            others = model.sizes[own] - len(found)
+            left = PSEUDO * np.exp(gains[langs == own].astype(np.float64)) - times
+            total[own] = times @ np.log(np.maximum(left, PSEUDO) / others)
+            if others < 2 * smoothing:
+                total[own] = max(total[own], total[-1])
+        return (total - total.max()) / len(found) * min(EVIDENCE, len(found)), True
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        everything = np.arange(len(model.languages), dtype=np.int32)
+        few = len(everything) <= candidates
+        common = np.argsort(-model.sizes[:-1], kind="stable")[:candidates]
         for batch in batches:
-            evidence, letters = [], []
+            langs, evidence, guesses, letters = [], [], [], []
             declared = batch.column(batch.schema.get_field_index("declared")).to_pylist()
-            for name, text in zip(declared, batch.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()):
-                found = trigrams(text)
-                seen, times = np.unique(found, return_counts=True)
-                total = times @ model[seen]
+            for name, text in zip(declared, batch.column(batch.num_columns - 1).cast(pa.binary())):
                 own = numbers.get(name)
-                if own is not None and len(found):
-                    others = sizes[own] - len(found)
-                    left = np.exp(model[seen, own].astype(np.float64)) * sizes[own] - times
-                    total[own] = times @ np.log(np.maximum(left, PSEUDO) / others)
-                    if others < 2 * smoothing:
-                        total[own] = max(total[own], total[-1])
-                evidence.append((total / max(1, len(found)) * min(EVIDENCE, len(found))).tolist())
-                letters.append(len(found) > 0)
-            columns = [*batch.columns[:-1], pa.array(evidence, pa.list_(pa.float64())), pa.array(letters, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "evidence", "letters"])
+                total, has_letters = likelihoods(text.as_py(), own, model)
+                chosen = everything
+                if not few:
+                    likely = np.argpartition(total, -candidates)[-candidates:]
+                    named = [total.argmax(), len(total) - 1, *([] if own is None else [own])]
+                    chosen = np.unique(np.concatenate([likely, common, named])).astype(np.int32)
+                langs.append(chosen)
+                evidence.append(total[chosen])
+                guesses.append(int(total.argmax()))
+                letters.append(has_letters)
+            columns = [
+                *batch.columns[:-1],
+                pa.array(langs, pa.list_(pa.int32())),
+                pa.array(evidence, pa.list_(pa.float64())),
+                pa.array(guesses, pa.int32()),
+                pa.array(letters, pa.bool_()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "langs", "evidence", "guess", "letters"])
 
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(score, f"{kept}, evidence array<double>, letters boolean")
-
-
-def _counts(scored: DataFrame, by: list[str], n: int) -> DataFrame:
-    """Documents per group whose text speaks for each language, as an array."""
-    heard = scored.groupBy(*by, "guess").agg(F.sum(F.col("letters").cast("long")).alias("heard"))
-    counts = F.map_from_entries(F.collect_list(F.struct("guess", "heard")))
-    listed = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(F.try_element_at("found", i), F.lit(0)))
-    return heard.groupBy(*by).agg(counts.alias("found")).select(*by, listed.alias("counts"))
-
-
-def _host_priors(scored: DataFrame, overall: list[float], n: int) -> DataFrame:
-    """Language shares of every host, smoothed to its domain's, and those to the corpus's."""
-
-    def smoothed(parent: Column) -> Column:
-        size = F.aggregate("counts", F.lit(0.0), lambda a, x: a + x)
-        return F.zip_with("counts", parent, lambda c, p: (c + SMOOTHING * p) / (size + SMOOTHING))
-
-    corpus = F.array(*[F.lit(float(p)) for p in overall])
-    domains = _counts(scored, ["domain"], n).select("domain", smoothed(corpus).alias("parent"))
-    hosts = _counts(scored, ["host", "domain"], n).join(domains, "domain")
-    return stored(hosts.select("host", "domain", smoothed(F.col("parent")).alias("prior")), "host_priors")
-
-
-def _likelihoods(scored: DataFrame, name: str, total: list[int], n: int) -> DataFrame:
-    """For each value of ``name``, the log-probability that each language shows it."""
-    sizes = F.array(*[F.lit(float(t)) for t in total])
-    everything = float(sum(total)) or 1.0
-    share = (F.aggregate("counts", F.lit(0.0), lambda a, x: a + x) + 1) / (everything + 1)
-    return stored(
-        _counts(scored, [name], n).select(
-            name,
-            F.zip_with(
-                "counts", sizes, lambda c, t: F.log((c + SMOOTHING * share) / (t + SMOOTHING))
-            ).alias(f"{name}_evidence"),
-        ),
-        f"{name}_likelihoods",
-    )
+    return rows.mapInArrow(score, f"{kept}, langs array<int>, evidence array<double>, guess int, letters boolean")
+
+
+def _heard(scored: DataFrame, *by: str) -> DataFrame:
+    """Documents with letters per group and language that their text speaks for."""
+    return scored.groupBy(*by, "guess").agg(F.sum(F.col("letters").cast("long")).alias("heard"))
+
+
+def _counts(scored: DataFrame, *by: str) -> DataFrame:
+    """The same as one map ``found`` per group, and their sum ``size``."""
+    found = F.map_from_entries(F.collect_list(F.struct("guess", "heard")))
+    return _heard(scored, *by).groupBy(*by).agg(found.alias("found"), F.sum("heard").alias("size"))
 
 
-def _sum_arrays(arrays: list[Column]) -> Column:
-    total = arrays[0]
-    for other in arrays[1:]:
-        total = F.zip_with(total, other, lambda a, b: a + b)
-    return total
+def _smoothed(found: str, lang: Column, expected: Column, size: Column) -> Column:
+    """Share of ``lang`` in a group of ``size``, drawn towards the ``expected`` share."""
+    count = F.coalesce(F.try_element_at(F.col(found), lang), F.lit(0))
+    return (count + SMOOTHING * expected) / (size + SMOOTHING)
 
 
-def _softmax(scores: Column) -> Column:
-    weights = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
-    return F.transform(weights, lambda w: w / F.aggregate(weights, F.lit(0.0), lambda a, x: a + x))
+def _constants(values: list[float]) -> Column:
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
 
 
 def keep_identified(docs: DataFrame, **columns: str | None) -> DataFrame:

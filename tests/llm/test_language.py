@@ -2,7 +2,10 @@
 
 import random
 
-from ledgerline.llm.language import identify, keep_identified
+import numpy as np
+from pyspark.sql import functions as F
+
+from ledgerline.llm.language import BUCKETS, EVIDENCE, PSEUDO, identify, keep_identified, text_evidence, train, trigrams
 
 SCHEMA = "doc_id long, text string, lang string, source string, url string, language string"
 LETTERS = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
@@ -63,3 +66,47 @@ def test_empty_table_and_repeated_rows(spark):
     assert identify(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = corpus(random.Random(9))
     assert identify(spark.createDataFrame(rows + rows, SCHEMA)).count() == 2 * len(rows)
+
+
+def brute_evidence(rows):
+    """Log-likelihoods from full counts of all other texts of each declared language."""
+    known = sorted({r[2] for r in rows if r[2]})
+    out = {}
+    for i, text, name in rows:
+        found = trigrams(text.encode())
+        total = []
+        for lang in known:
+            counts = np.full(BUCKETS, PSEUDO)
+            for j, other, declared in rows:
+                if declared == lang and i != j:
+                    np.add.at(counts, trigrams(other.encode()), 1)
+            total.append(np.log(counts / counts.sum())[found].sum())
+        total.append(-len(found) * np.log(BUCKETS))
+        scaled = np.array(total) * min(EVIDENCE, len(found)) / len(found)
+        if name:
+            # these languages are small: a text that declares one is not called chance
+            scaled[known.index(name)] = max(scaled[known.index(name)], scaled[-1])
+        out[i] = scaled - scaled.max()
+    return out
+
+
+def test_evidence_equals_full_counts(spark):
+    rng = random.Random(31)
+    rows = [(i, text(rng, code := rng.choice(["aa", "bb", "cc"]), rng.randrange(1, 30)), rng.choice([code, code, "", "aa"])) for i in range(40)]
+    frame = spark.createDataFrame([(i, name, t) for i, t, name in rows], "doc_id long, declared string, text string")
+    got = {r.doc_id: r for r in text_evidence(frame, train(frame), 64).collect()}
+    for i, want in brute_evidence(rows).items():
+        assert np.allclose(got[i].evidence, want, atol=1e-3) and got[i].guess == want.argmax()
+
+
+def test_thousands_of_junk_codes_change_nothing(spark):
+    rng = random.Random(32)
+    rows = corpus(rng, 900)
+    code = lambda i: "q" + "".join(chr(97 + int(d)) for d in str(i))
+    junk = [(5000 + i, text(rng, c := rng.choice(["aa", "bb", "cc"])), code(i), f"host{c}", None, c) for i in range(3000)]
+    frame = spark.createDataFrame(rows + junk, SCHEMA)
+    got = identify(frame).join(frame.select("doc_id", F.col("language").alias("want")), "doc_id")
+    assert got.count() == len(rows + junk)
+    assert got.filter("language != want").count() == 0
+    evidence = text_evidence(frame.select("doc_id", F.col("lang").alias("declared"), "text"), train(frame.select(F.col("lang").alias("declared"), "text")), 64)
+    assert evidence.agg(F.max(F.size("langs"))).first()[0] <= 131
