@@ -21,18 +21,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     edges = edges.select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")
     ).filter("u != v").distinct().checkpoint()
-    before = None
     for _ in range(max_rounds):
-        edges = _small_star(_large_star(edges)).checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % 1_000_003)).first()
-        if now == before:
+        if _are_stars(edges):
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
                 edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
             )
-        before = now
+        edges = _small_star(_large_star(edges)).checkpoint()
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one smaller neighbour or only larger ones."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+        edges.select("v", F.lit(0), F.lit(1))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return nodes.filter("smaller + larger > 1").isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))

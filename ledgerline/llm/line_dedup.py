@@ -5,7 +5,9 @@ leaves the first or the second half of a line as it was, so both lines share
 the hash of a half.  Only those lines form their deletion neighbourhood: the
 line itself and every variant with one character left out.  Lines one edit
 apart share a variant; equal variants are joined and the edit distance is
-verified.  Everything runs in DataFrame operations.
+verified.  Long lines form it stretch by stretch, with one hash for all that
+stands around a stretch, so the work grows with a line's length, not with its
+square.  Everything runs in DataFrame operations.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ BROADCAST_ROWS = 4_000_000
 # Halves are compared at multiples of this many characters, so that lines
 # whose lengths differ by one are cut at the same place.
 GRID = 8
+# Characters are left out within stretches of one to two times this length.
+BLOCK = 64
 
 
 def remove_repeated_lines(
@@ -125,14 +129,12 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
         .agg(F.min("at").alias("at"), F.min("first").alias("first"), F.max("last").alias("last")),
         "lines_with_partners",
     )
-    variants = near.select("line_id", "at", F.explode(_deletion_neighbourhood()).alias("v")).select(
-        "line_id", "at", "v.variant", "v.cut"
-    )
+    variants = _deletion_neighbourhoods(near)
     met = variants.groupBy("variant").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"))
     joined = stored(variants.join(met.filter("a != b").select("variant"), "variant"), "equal_variants")
     # lines with the same place left out differ there alone; a whole line
     # equals another's variant if one character was inserted
-    line = F.struct("at", "line_id")
+    line = F.struct("at", "line_id", "cut")
     same_cut = joined.groupBy("variant", "cut").agg(F.min(line).alias("same"))
     other = same_cut.groupBy("variant").agg(
         F.min(F.when(F.col("cut") == 0, F.col("same"))).alias("whole"),
@@ -142,37 +144,77 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
         joined.join(same_cut, ["variant", "cut"])
         .join(other, "variant")
         .select(
-            "line_id", "at",
+            "line_id", "at", "cut",
             F.explode(F.array("same", F.when(F.col("cut") == 0, F.col("shorter")).otherwise(F.col("whole")))).alias("e"),
         )
         .filter("e.at < at")
-        .select("line_id", F.col("e.line_id").alias("earlier_id"))
-        .distinct()
+        .groupBy("line_id", F.col("e.line_id").alias("earlier_id"))
+        .agg(F.min(F.struct("cut", F.col("e.cut").alias("earlier_cut"))).alias("cuts"))
     )
     texts = near.select("line_id", "line")
     earlier = near.select(F.col("line_id").alias("earlier_id"), F.col("line").alias("earlier"))
+    # different lines that are equal without those characters are one edit apart
     return (
         pairs.join(texts, "line_id")
         .join(earlier, "earlier_id")
-        .filter(F.levenshtein("line", "earlier", 1) == 1)
+        .filter(F.col("line") != F.col("earlier"))
+        .filter(_without("line", "cuts.cut") == _without("earlier", "cuts.earlier_cut"))
         .select("line_id")
         .distinct()
     )
 
 
-def _deletion_neighbourhood() -> Column:
-    """``line`` (cut 0) and its variants with the character at ``cut`` left out."""
-    whole = F.struct(F.xxhash64("line").alias("variant"), F.lit(0).alias("cut"))
+def _without(text: str, cut: str) -> Column:
+    """``text`` without its character at ``cut``, or all of it where that is 0."""
+    shorter = F.concat(F.substring(text, F.lit(1), F.col(cut) - 1), F.substring(text, F.col(cut) + 1, F.length(text)))
+    return F.when(F.col(cut) == 0, F.col(text)).otherwise(shorter)
+
+
+def _deletion_neighbourhoods(near: DataFrame) -> DataFrame:
+    """Rows (line_id, at, variant, cut): each line (cut 0) and it without the character at ``cut``.
+
+    Stretch k of 0 to ``blocks`` begins after k blocks from the line's start and
+    ends ``blocks`` - k blocks before its end.  A variant is the hash of what
+    stands before the stretch, of what follows it, and of the stretch itself.
+    """
+    n = F.length("line")
+    whole_blocks = lambda size: F.greatest(F.floor(size / BLOCK).cast("int") - 1, F.lit(0))
+    # a line one shorter may have a block less, so the boundary case is cut both ways
+    blocks = F.array_distinct(F.array(whole_blocks(n), whole_blocks(n - 1)))
+    cut_up = lambda text: F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    chained = lambda parts: F.aggregate(
+        parts, F.array(F.lit(0).cast("long")), lambda done, part: F.concat(done, F.array(F.xxhash64(F.element_at(done, -1), part)))
+    )
+    parts = near.select("*", n.alias("n"), F.explode(F.when(n % BLOCK == 0, blocks).otherwise(F.array(whole_blocks(n)))).alias("blocks"))
+    parts = parts.withColumn("size", F.col("n") - F.col("blocks") * BLOCK).select(
+        "line_id", "at", "first", "last", "blocks", "size",
+        cut_up(F.col("line")).alias("parts"),
+        cut_up(F.substring("line", F.col("size") + 1, F.col("n"))).alias("ends"),
+    )
+    hashed = parts.select(
+        "*", chained(F.slice("parts", F.lit(1), F.col("blocks"))).alias("before"), chained(F.reverse("ends")).alias("after")
+    )
+    stretch = lambda k: F.struct(
+        F.xxhash64("blocks", k, F.get("before", k), F.get("after", F.col("blocks") - k)).alias("around"),
+        F.substring(F.concat(F.get("parts", k), F.coalesce(F.get("parts", k + 1), F.lit(""))), F.lit(1), F.col("size")).alias("text"),
+        (k * BLOCK).alias("start"),
+        F.when(k < F.col("blocks"), BLOCK).otherwise(F.col("size")).alias("end"),
+    )
+    place = lambda at: F.least(F.floor(F.col(at) / BLOCK).cast("int"), F.col("blocks"))
+    stretches = hashed.select(
+        "line_id", "at", "first", "last", F.explode(F.transform(F.sequence(place("first"), place("last")), stretch)).alias("s")
+    ).select("line_id", "at", "first", "last", "s.*")
+    low = F.greatest(F.col("first") - F.col("start") + 1, F.lit(1))
+    high = F.least(F.col("last") - F.col("start"), F.col("end"))
+    cuts = F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+    without = lambda i: F.concat(F.substring("text", F.lit(1), i - 1), F.substring("text", i + 1, F.lit(2 * BLOCK)))
+    whole = F.struct(F.xxhash64("around", "text").alias("variant"), F.lit(0).alias("cut"))
     shorter = F.transform(
-        F.sequence(F.col("first") + 1, F.col("last")),
-        lambda i: F.struct(
-            F.xxhash64(
-                F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, F.length("line")))
-            ).alias("variant"),
-            i.alias("cut"),
-        ),
+        cuts, lambda i: F.struct(F.xxhash64("around", without(i)).alias("variant"), (F.col("start") + i).alias("cut"))
+    )
+    return stretches.select("line_id", "at", F.explode(F.concat(F.array(whole), shorter)).alias("v")).select(
+        "line_id", "at", "v.variant", "v.cut"
     )
-    return F.concat(F.array(whole), shorter)
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

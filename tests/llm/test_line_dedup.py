@@ -68,3 +68,26 @@ def test_short_lines_repeat_only_equal_ones(spark):
     rows = [(1, "Read more\n\nPage 1\n\t\nx"), (2, " Read more\n\nPage 2\n\t\nx\nx"), (3, "Page 2\nnew")]
     got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: rows[0][1], 2: "\nPage 2\n\t", 3: "new"}
+
+
+def test_long_lines_of_every_length_around_the_stretches(spark):
+    rng = random.Random(5)
+    docs = {}
+    for n in [*range(60, 70), *range(124, 133), *range(188, 196), 256, 257, 640, 1000]:
+        line = "".join(rng.choices("abcdé €", k=n - 2)) + "zz"
+        for place in (0, n // 2, n - 1, rng.randrange(n)):
+            line = line[::-1]
+            base = f"<{line}>"
+            docs[len(docs)] = base
+            docs[len(docs)] = rng.choice([base[: place + 1] + "x" + base[place + 1 :], base[: place + 1] + base[place + 2 :], base[:place] + "#" + base[place + 1 :]])
+            docs[len(docs)] = base[: n // 3] + "##" + base[n // 3 :]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()}
+    assert got == brute(docs, 20)
+
+
+def test_lines_of_a_million_characters(spark):
+    rng = random.Random(6)
+    line = "".join(rng.choices("abcdefgh ", k=1_000_000)) + "."
+    rows = [(1, line), (2, line[:700_000] + "X" + line[700_000:]), (3, line[:9] + line[12:])]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: line, 2: "", 3: rows[2][1]}
