@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from record_helpers import assert_matches_sql, folders, frame, rows_of
 from ledgerline.operators import quality
 from ledgerline.plans import quality as jobs
-from ledgerline.sources.schemas import ADDRESS, AUTHORSHIP, CLEANING, PERSON, RESIDENCE, SHIFT, WORKER
+from ledgerline.sources.schemas import ADDRESS, AUTHORSHIP, CLEANING, PERSON, RESIDENCE, SHIFT, TABLES, WORKER
 
 
 def keys(df):
@@ -113,3 +113,46 @@ def test_report_counts_equal_rows(spark, sf_small, tmp_path):
     summary = jobs.quality_report_run(spark, sf_small, out_dir=str(tmp_path))
     tables = jobs.checked_tables(spark, sf_small, *jobs.ALL_TABLES)
     assert summary.agg(F.sum("violations")).first()[0] == jobs.all_violations(tables).count()
+
+
+def test_report_of_hand_made_tables(spark, tmp_path):
+    day, at = dt.date(2024, 1, 5), dt.datetime(2024, 1, 6)
+    tables = {
+        "employee": [(1, "a", "p"), (1, "b", None)],
+        "shift": [(1, None, None, 1), (2, None, None, 9), (3, None, None, 9)],
+        "person": [(1, "a", "p", "A", "e"), (2, "r", "p", "L", "e"), (3, "b", "p", "A", None)],
+        "post": [(1, at, "shared", None, True), (2, at, "own", None, False), (3, at, None, None, True)],
+        "authorship": [(1, 1), (1, 1), (2, 1), (3, 2), (3, 8)],
+        "address": [(1, "d", "s", "123456", "p", 2), (2, "d", "s", "1", "p", 1)],
+        "worker": [(1, "w", "00000000001"), (2, "v", "00000000001 ")],
+        "homeowner": [(1, "h", "00000000001")],
+        "residence": [(1, 1, "c", "d", "s", None, 1, 1), (2, 5, "c", "d", "s", None, 1, 4)],
+        "cleaning": [
+            (1, 1, 1, day, True, None, Decimal("-1.00"), at),
+            (1, 1, 1, day, True, None, Decimal("5.00"), at + dt.timedelta(days=1)),
+            (2, 7, 1, day, True, None, Decimal("-2.00"), at),
+        ],
+    }
+    for name in TABLES:
+        frame(spark, name, tables.get(name, [])).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = jobs.quality_report_run(spark, str(tmp_path), out_dir=str(tmp_path / "runs"))
+    assert {(r.table_name, r.rule, r.column_name): r.violations for r in got.collect()} == {
+        ("employee", "not_null", "password"): 1,
+        ("employee", "primary_key", "id"): 1,
+        ("shift", "foreign_key", "employee_id"): 2,
+        ("person", "unique", "email"): 1,
+        ("post", "not_null", "title"): 1,
+        ("authorship", "primary_key", "person_id,post_id"): 1,
+        ("authorship", "author_not_reader", "person_id"): 1,
+        ("authorship", "foreign_key", "post_id"): 1,
+        # an unshared post and an unknown one
+        ("authorship", "post_shared", "post_id"): 2,
+        ("address", "too_long", "number"): 1,
+        ("address", "address_reader", "person_id"): 1,
+        ("worker", "unique", "tax_id"): 1,
+        ("residence", "foreign_key", "owner_id"): 1,
+        ("residence", "size_in_list", "size_id"): 1,
+        # only the current image of a job counts
+        ("cleaning", "foreign_key", "worker_id"): 1,
+        ("cleaning", "paid_not_negative", "paid"): 1,
+    }
