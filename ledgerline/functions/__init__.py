@@ -10,7 +10,7 @@ from ledgerline.functions.dates import (
     monthly_visit,
     ts_literal,
 )
-from ledgerline.functions.rows import assign_ids, explode_count, latest_per_key, running_scan
+from ledgerline.functions.rows import assign_ids, explode_count, join_parent, latest_per_key, running_scan
 from ledgerline.functions.text import password_digest, row_key, rtrim_blanks
 
 __all__ = [
@@ -20,6 +20,7 @@ __all__ = [
     "fortnight_visit",
     "in_year",
     "in_year_ts",
+    "join_parent",
     "latest_per_key",
     "micros_between",
     "month_lengths",

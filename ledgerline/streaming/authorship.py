@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions import explode_count
-from ledgerline.operators.blog import reader_ids
+from ledgerline.functions import explode_count, join_parent
+from ledgerline.operators.blog import READER, kind_of
 from ledgerline.plans.common import Run
 from ledgerline.sources.tables import read_table, write_table
-from ledgerline.streaming.common import BatchSink, join_parent, run_to_end, stream_table
+from ledgerline.streaming.common import BatchSink, run_to_end, stream_table
 
 ARRIVALS_SCHEMA = T.StructType(
     [
@@ -65,15 +65,13 @@ def row_checks(rows: DataFrame, person: DataFrame, post: DataFrame) -> DataFrame
     author_not_reader when the person is a reader; post_shared unless the
     post exists and is shared (so NULL, false or unknown fails).
     """
-    people = person.select(F.col("id").alias("_person")).dropDuplicates(["_person"]).withColumn(
-        "_person_ok", F.lit(True)
+    people = person.groupBy(F.col("id").alias("_person")).agg(
+        F.lit(True).alias("_person_ok"), F.max(kind_of() == READER).alias("_is_reader")
     )
-    readers = reader_ids(person, "_reader").withColumn("_is_reader", F.lit(True))
     posts = post.select(F.col("id").alias("_post"), F.col("shared").alias("_shared")).withColumn(
         "_post_ok", F.lit(True)
     )
     joined = join_parent(rows, people, "person_id", "post_id")
-    joined = join_parent(joined, readers, "person_id", "post_id")
     joined = join_parent(joined, posts, "post_id", "person_id")
     checks = [
         ("not_null", "person_id", F.col("person_id").isNull()),

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions import latest_per_key
+from ledgerline.functions import join_parent, latest_per_key
 from ledgerline.plans.common import Run
 from ledgerline.sources.schemas import CLEANING
 from ledgerline.sources.tables import read_table, write_table
-from ledgerline.streaming.common import BatchSink, join_parent, run_to_end, stream_table
+from ledgerline.streaming.common import BatchSink, run_to_end, stream_table
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -114,20 +114,21 @@ def start_quarantine(
     state first, so each image is appended or quarantined once.  Lateness
     does not matter.
     """
-    checked = image_checks(images.dropDuplicates(["id", "written_at"]), worker, residence)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        accepted.write(batch.filter(F.size("_violations") == 0), batch_id)
+        # checked here, since Spark cannot persist a batch that joins in the stream's own plan left sorted
+        checked = image_checks(batch, worker, residence).persist()
+        accepted.write(checked.filter(F.size("_violations") == 0), batch_id)
         quarantine.write(
-            batch.filter(F.size("_violations") > 0)
+            checked.filter(F.size("_violations") > 0)
             .select("id", "written_at", F.explode("_violations").alias("_hit"))
             .select("id", "written_at", "_hit.rule", "_hit.column_name"),
             batch_id,
         )
-        batch.unpersist()
+        checked.unpersist()
 
-    writer = checked.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    distinct = images.dropDuplicates(["id", "written_at"])
+    writer = distinct.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

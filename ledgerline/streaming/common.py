@@ -32,19 +32,6 @@ def stream_table(
     return reader.parquet(path)
 
 
-def join_parent(rows: DataFrame, parent: DataFrame, key: str, spread: str, shares: int = 16) -> DataFrame:
-    """Left join of a static table, whose first column is its id, on the stream's ``key``.
-
-    Streams run without Spark's splitting of skewed joins, and one parent may
-    have a third of all rows.  So rows are dealt over ``shares`` by the column
-    ``spread``, and every parent row stands in each share.
-    """
-    dealt = F.pmod(F.xxhash64(spread), F.lit(shares)).cast("int")
-    standing = parent.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    matches = (rows[key] == standing[parent.columns[0]]) & (F.col("_dealt") == F.col("_share"))
-    return rows.withColumn("_dealt", dealt).join(standing, matches, "left").drop("_dealt", "_share")
-
-
 class BatchSink:
     """Writes each micro-batch to its own ``batch_id=N`` folder under ``path``.
 

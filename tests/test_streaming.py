@@ -211,3 +211,15 @@ def test_authorship_rules_by_hand(spark):
         (9, 9, "foreign_key", "post_id"): 1,
         (9, 9, "post_shared", "post_id"): 1,
     }
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_authorship_parents_are_never_broadcast(spark):
+    person = spark.createDataFrame([(1, "A"), (2, "L")], "id long, kind string")
+    post = spark.createDataFrame([(1, True)], "id long, shared boolean")
+    rows = spark.createDataFrame([(1, 1)], "person_id long, post_id long")
+    plan = physical_plan(authorship.row_checks(rows, person, post))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
