@@ -223,3 +223,10 @@ def test_authorship_parents_are_never_broadcast(spark):
     rows = spark.createDataFrame([(1, 1)], "person_id long, post_id long")
     plan = physical_plan(authorship.row_checks(rows, person, post))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_image_parents_are_never_broadcast(spark):
+    images = spark.createDataFrame([], CLEANING.schema)
+    ids = spark.createDataFrame([(1,), (2,)], "id long")
+    plan = physical_plan(cleaning.image_checks(images.repartition(2), ids, ids))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
