@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import micros_between, running_scan
+from ledgerline.functions import join_parent, micros_between, running_scan
 
 MINUTE_US = 60_000_000
 
@@ -59,14 +59,15 @@ FROM p JOIN top USING (work_date) GROUP BY work_date
 
 def check_shifts(employee: DataFrame, shift: DataFrame) -> DataFrame:
     """Shifts with the ``reason`` why one does not count; NULL where it does."""
-    known = employee.select(F.col("id").alias("employee_id"), F.lit(True).alias("_known")).dropDuplicates(["employee_id"])
+    known = employee.select(F.col("id").alias("_known")).dropDuplicates(["_known"])
     reason = (
         F.when(F.col("clock_in").isNull(), "no_clock_in")
         .when(F.col("clock_out").isNull(), "still_open")
         .when(F.col("clock_out") <= F.col("clock_in"), "not_after_clock_in")
         .when(F.col("_known").isNull(), "unknown_employee")
     )
-    return shift.join(known, "employee_id", "left").withColumn("reason", reason).drop("_known")
+    joined = join_parent(shift, known, "employee_id", "id").withColumn("reason", reason)
+    return joined.select("employee_id", "id", "clock_in", "clock_out", "reason")
 
 
 def worked_pieces(counted: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import timesheet
 from ledgerline.plans import timeclock as jobs
@@ -83,6 +84,26 @@ def test_shifts_that_do_not_count_have_a_reason(spark):
     }
 
 
+@pytest.fixture()
+def shuffled_joins(spark):
+    """Joins and partitions as for tables too large to broadcast or to merge into one task."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_shifts_of_one_employee_are_checked_by_many_tasks(spark, shuffled_joins):
+    employee = frame(spark, "employee", [(1, "a", "pw")])
+    shift = frame(spark, "shift", [(i, DAY + i * MINUTE, DAY + (i + 5) * MINUTE, 1) for i in range(500)])
+    checked = timesheet.check_shifts(employee, shift)
+    assert checked.filter("reason IS NULL").count() == 500
+    assert checked.select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("folder", folders())
 def test_jobs_match_sql(spark, folder, tmp_path):
     sheet = jobs.timesheet_run(spark, folder, out_dir=str(tmp_path))
