@@ -10,7 +10,14 @@ from ledgerline.functions.dates import (
     monthly_visit,
     ts_literal,
 )
-from ledgerline.functions.rows import assign_ids, explode_count, join_parent, latest_per_key, running_scan
+from ledgerline.functions.rows import (
+    assign_ids,
+    explode_count,
+    join_parent,
+    latest_per_key,
+    running_scan,
+    spread_rows,
+)
 from ledgerline.functions.text import password_digest, row_key, rtrim_blanks
 
 __all__ = [
@@ -29,5 +36,6 @@ __all__ = [
     "row_key",
     "rtrim_blanks",
     "running_scan",
+    "spread_rows",
     "ts_literal",
 ]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import join_parent, micros_between, running_scan
+from ledgerline.functions import join_parent, micros_between, running_scan, spread_rows
 
 MINUTE_US = 60_000_000
 
@@ -90,11 +90,14 @@ def worked_pieces(counted: DataFrame) -> DataFrame:
             F.greatest(micros_between(midnight, F.col("clock_in")), F.lit(0)).alias("start_us"),
             F.least(micros_between(midnight, F.col("clock_out")), F.lit(day_us)).alias("end_us"),
         )
-        # repeated shifts and those that start together collapse before the shuffle
-        .groupBy("employee_id", "work_date", "start_us")
-        .agg(F.max("end_us").alias("end_us"))
         .withColumn("_minute", _minute("start_us"))
     )
+    # repeated shifts and those that start together collapse
+    pieces = (
+        spread_rows(pieces, "employee_id", "work_date", "_minute")
+        .groupBy("employee_id", "work_date", "_minute", "start_us")
+        .agg(F.max("end_us").alias("end_us"))
+    )
     scanned = running_scan(
         pieces, ["employee_id", "work_date"], ["start_us"], "_minute", ["end_us"], "max", inclusive=False
     )

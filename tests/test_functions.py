@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from record_helpers import rows_of
-from ledgerline.functions import assign_ids, explode_count, latest_per_key, running_scan
+from ledgerline.functions import assign_ids, explode_count, latest_per_key, running_scan, spread_rows
 
 
 def test_assign_ids_are_dense_and_ordered(spark):
@@ -32,6 +32,13 @@ def test_assign_ids_spread_a_hot_lead_value(spark):
     assert "_id_bucket" in plan and "filter(array(" not in plan
 
 
+def test_spread_rows_are_not_merged_into_few_tasks(spark):
+    df = spark.range(1000)
+    tasks = spread_rows(df, "id").groupBy("id", F.spark_partition_id().alias("task")).count()
+    assert tasks.count() == 1000
+    assert tasks.select("task").distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_running_scan_keeps_rows_without_a_group(spark):
     df = spark.createDataFrame([(None, 1, 5, 0), (None, 2, 6, None), (3, 1, 1, 0)], "g long, t long, v long, b long")
     got = {(r.g, r.t): r.run_v for r in running_scan(df, ["g"], ["t"], "b", ["v"]).collect()}
