@@ -11,7 +11,7 @@ from ledgerline.functions import join_parent, latest_per_key
 from ledgerline.plans.common import Run
 from ledgerline.sources.schemas import CLEANING
 from ledgerline.sources.tables import read_table, write_table
-from ledgerline.streaming.common import BatchSink, run_to_end, stream_table
+from ledgerline.streaming.common import BatchSink, run_to_end, start_with_disk_state, stream_table
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -130,7 +130,7 @@ def start_quarantine(
     distinct = images.dropDuplicates(["id", "written_at"])
     writer = distinct.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_disk_state(images.sparkSession, writer)
 
 
 def cleaning_quarantine_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

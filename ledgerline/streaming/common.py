@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerline.functions import latest_per_key
-from ledgerline.session import path_kind
+from ledgerline.session import SESSION_DEFAULTS, path_kind
 from ledgerline.sources.schemas import TABLES
 from ledgerline.sources.tables import table_path
 
@@ -61,6 +61,28 @@ class BatchSink:
         return latest_per_key(self.read(spark), keys, "batch_id").drop("batch_id")
 
 
+def start_with_disk_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream that keeps its state in RocksDB, whatever ``spark`` is set to.
+
+    Spark's default state store holds every key in the heap of the executors,
+    which a state that grows with the input outgrows.  A stream copies the
+    session's settings as it starts, so they are put back right after.  A
+    restarted stream stays with the state store of its checkpoint.
+    """
+    settings = {key: value for key, value in SESSION_DEFAULTS.items() if ".stateStore." in key}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything and stop."""
     query.awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.credentials import credential_match, decided_attempts, join_sessions, session_parts
 from ledgerline.plans.common import Run
 from ledgerline.sources.tables import read_table
-from ledgerline.streaming.common import BatchSink, run_to_end, stream_table
+from ledgerline.streaming.common import BatchSink, run_to_end, start_with_disk_state, stream_table
 
 MATCH_SCHEMA = "attempt_id long, person_id long, name string, kind string"
 PARTS_SCHEMA = T.StructType([
@@ -82,7 +82,7 @@ def start_login_sessions(
         .foreachBatch(sink.write)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_disk_state(attempts.sparkSession, writer)
 
 
 def login_sessions(spark: SparkSession, sink: BatchSink) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions import micros_between
 from ledgerline.plans.common import Run
 from ledgerline.sources.tables import read_table
-from ledgerline.streaming.common import BatchSink, run_to_end, stream_table
+from ledgerline.streaming.common import BatchSink, run_to_end, start_with_disk_state, stream_table
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -57,7 +57,7 @@ def start_shift_hours(
         .foreachBatch(publish)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_disk_state(shifts.sparkSession, writer)
 
 
 def shift_hours_totals(spark: SparkSession, sink: BatchSink) -> DataFrame:

@@ -230,3 +230,22 @@ def test_image_parents_are_never_broadcast(spark):
     ids = spark.createDataFrame([(1,), (2,)], "id long")
     plan = physical_plan(cleaning.image_checks(images.repartition(2), ids, ids))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_quarantine_state_stays_out_of_the_heap(spark, folder, tmp_path):
+    worker, residence = read_table(spark, folder, "worker"), read_table(spark, folder, "residence")
+    accepted = BatchSink(str(tmp_path / "images"), CLEANING.schema)
+    quarantine = BatchSink(str(tmp_path / "quarantine"), cleaning.QUARANTINE_SCHEMA)
+    images = stream_table(spark, folder, "cleaning")
+    store = "spark.sql.streaming.stateStore.providerClass"
+    heap_store = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(store)
+    spark.conf.set(store, heap_store)
+    try:
+        query = cleaning.start_quarantine(images, worker, residence, accepted, quarantine, str(tmp_path / "ck"))
+        run_to_end(query)
+        assert spark.conf.get(store) == heap_store
+    finally:
+        spark.conf.set(store, before)
+    metrics = query.recentProgress[0]["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in metrics)
